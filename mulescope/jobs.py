@@ -9,9 +9,12 @@ under ``spark.checkpoint.dir`` (see :mod:`mulescope.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mulescope.operators import cleaning, ledger
-from mulescope.sources.tables import ACCOUNT_SNAPSHOT, MOVEMENTS, read_table
+from mulescope.operators import (cleaning, drift, evaluation, features, labels, ledger, quality,
+                                 reports)
+from mulescope.sources.tables import (ACCOUNT_SNAPSHOT, CASE_OUTCOMES, MOVEMENTS, RISK_SCORES,
+                                      read_table)
 
 
 # Core preprocessing chain -------------------------------------------------------------
@@ -49,3 +52,230 @@ def account_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_account_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money in and out per account and month."""
     return ledger.monthly_account_flows(clean_transactions(spark, tables_dir))
+
+
+def raw_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, CASE_OUTCOMES)
+
+
+def raw_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, RISK_SCORES)
+
+
+def known_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.account_keys(raw_accounts(spark, tables_dir))
+
+
+# Data quality --------------------------------------------------------------------------
+
+def validate_account_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema and value violations of the raw account export."""
+    return quality.validate_account_export(raw_accounts(spark, tables_dir))
+
+
+def validate_movement_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schema and value violations of the raw movement export."""
+    return quality.validate_movement_export(raw_movements(spark, tables_dir),
+                                            known_keys(spark, tables_dir))
+
+
+def quarantine_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw movement lines the cleaning drops, with the reason."""
+    return quality.quarantine_movements(raw_movements(spark, tables_dir),
+                                        known_keys(spark, tables_dir))
+
+
+def duplicate_movement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reloaded and double-posted lines per extract file."""
+    return quality.duplicate_movement_report(raw_movements(spark, tables_dir))
+
+
+def extract_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late movements arrive per daily extract."""
+    return quality.extract_lateness_profile(raw_movements(spark, tables_dir))
+
+
+def profile_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact profile of the master's numeric columns."""
+    return quality.profile_columns(account_master(spark, tables_dir))
+
+
+def approx_profile_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-pass sketch profile of the master's numeric columns."""
+    return quality.approx_profile_columns(account_master(spark, tables_dir))
+
+
+# Labels, splits and the legacy score ----------------------------------------------------
+
+def latest_case_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One label per account from its latest decided case."""
+    return labels.latest_case_label(raw_cases(spark, tables_dir))
+
+
+def split_stratified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproducible 60/20/20 split within each class, with 5 folds."""
+    return labels.split_stratified(latest_case_label(spark, tables_dir))
+
+
+def split_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split labeled accounts by decision time."""
+    return labels.split_by_time(latest_case_label(spark, tables_dir))
+
+
+def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label counts and shares, overall and per residence country."""
+    return labels.class_balance(latest_case_label(spark, tables_dir),
+                                clean_accounts(spark, tables_dir))
+
+
+def score_asof_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legacy score of each labeled account just before its deciding case opened."""
+    return labels.score_asof_case(latest_case_label(spark, tables_dir),
+                                  raw_scores(spark, tables_dir))
+
+
+def _scored_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return score_asof_case(spark, tables_dir).where(F.col("score").isNotNull())
+
+
+def confusion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts of the legacy score at threshold 0.5."""
+    return evaluation.confusion_metrics(_scored_labels(spark, tables_dir), 0.5)
+
+
+def auc_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area and average precision of the legacy score."""
+    return evaluation.empty_safe_auc(_scored_labels(spark, tables_dir))
+
+
+def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the legacy score at every threshold."""
+    return evaluation.pr_curve(_scored_labels(spark, tables_dir))
+
+
+def lift_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lift and capture of the legacy score by decile."""
+    return evaluation.lift_table(_scored_labels(spark, tables_dir))
+
+
+def capacity_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest legacy-score threshold whose alerts fit 200 reviews."""
+    return evaluation.capacity_threshold(labels.current_scores(raw_scores(spark, tables_dir)), 200)
+
+
+def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 200 accounts with the highest current legacy score."""
+    return evaluation.review_queue(labels.current_scores(raw_scores(spark, tables_dir)), 200)
+
+
+def legacy_score_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area of each monthly legacy-score run on outcomes decided after it."""
+    lab = latest_case_label(spark, tables_dir).select("cuenta", "label", "decided_at")
+    s = labels.distinct_scores(raw_scores(spark, tables_dir))
+    rows = (s.join(lab, "cuenta").where(F.col("decided_at") > F.col("scored_at"))
+             .withColumn("month", F.date_format("scored_at", "yyyy-MM")))
+    m = evaluation.auc_metrics(rows, partition_by=["model_version", "month"])
+    return m.select("model_version", "month", "n", "n_pos", "roc_auc")
+
+
+# Features ------------------------------------------------------------------------------
+
+def account_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Onboarding features per account."""
+    return features.account_features(clean_accounts(spark, tables_dir))
+
+
+def transaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger behaviour features per account up to the as-of date."""
+    return features.transaction_features(clean_transactions(spark, tables_dir))
+
+
+def rolling_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 7/30/90-day activity for every ledger row."""
+    return features.rolling_features(clean_transactions(spark, tables_dir))
+
+
+def recency_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since the last movement, credit and debit."""
+    return features.recency_features(clean_accounts(spark, tables_dir),
+                                     clean_transactions(spark, tables_dir))
+
+
+def inter_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap statistics between consecutive movements."""
+    return features.inter_arrival(clean_transactions(spark, tables_dir))
+
+
+def burstiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Burstiness of each account's activity."""
+    return features.burstiness(clean_transactions(spark, tables_dir))
+
+
+def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One leakage-free model feature row per account."""
+    return features.feature_table(clean_accounts(spark, tables_dir),
+                                  clean_transactions(spark, tables_dir))
+
+
+def device_sharing_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Handsets shared by several accounts, with their mule counts."""
+    return features.device_sharing_groups(clean_accounts(spark, tables_dir),
+                                          latest_case_label(spark, tables_dir))
+
+
+# Reports and drift ---------------------------------------------------------------------
+
+def category_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and flows rolled up from category by month to the grand total."""
+    return reports.category_month_rollup(clean_transactions(spark, tables_dir))
+
+
+def segment_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mule rate by holder type and age band, with subtotals."""
+    acc = clean_accounts(spark, tables_dir).withColumn("age_band", features.age_band(F.col("age_years")))
+    return reports.segment_cube(acc, latest_case_label(spark, tables_dir))
+
+
+def top_accounts_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's ten largest accounts by gross volume."""
+    return reports.top_accounts_by_volume(clean_transactions(spark, tables_dir), 10)
+
+
+def top_uncategorized_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most frequent uncategorised descriptions."""
+    return reports.top_uncategorized_descriptions(clean_transactions(spark, tables_dir), 100)
+
+
+def approx_unique_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct descriptions per account."""
+    return reports.approx_unique_descriptions(clean_transactions(spark, tables_dir))
+
+
+def approx_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch percentiles of amounts per category and month."""
+    return reports.approx_amount_percentiles(clean_transactions(spark, tables_dir))
+
+
+def distribution_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly distributions of amounts and categories on shared bins."""
+    return reports.distribution_by_period(clean_transactions(spark, tables_dir))
+
+
+def drift_ks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KS drift of amounts per quarter against 2024Q1."""
+    return drift.drift_ks(clean_transactions(spark, tables_dir), "2024Q1")
+
+
+def drift_psi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PSI drift of amounts per quarter against 2024Q1."""
+    return drift.drift_psi(clean_transactions(spark, tables_dir), "2024Q1")
+
+
+def drift_chi2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-square drift of category and product mix per quarter against 2024Q1."""
+    return drift.drift_chi2(clean_transactions(spark, tables_dir), "2024Q1")
+
+
+def score_drift_psi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PSI of each legacy-score run against its version's first month."""
+    return drift.score_drift_psi(raw_scores(spark, tables_dir))
