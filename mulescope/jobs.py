@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mulescope.operators import (cleaning, drift, evaluation, features, labels, ledger, quality,
-                                 reports)
+from mulescope.operators import (cleaning, drift, evaluation, explain, features, labels, ledger,
+                                 models, prepare, quality, reports)
+from mulescope.session import materialize, run_dir
 from mulescope.sources.tables import (ACCOUNT_SNAPSHOT, CASE_OUTCOMES, MOVEMENTS, RISK_SCORES,
                                       read_table)
 
@@ -279,3 +280,140 @@ def drift_chi2(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_drift_psi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PSI of each legacy-score run against its version's first month."""
     return drift.score_drift_psi(raw_scores(spark, tables_dir))
+
+
+# Preparation -----------------------------------------------------------------------------
+
+def impute_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master inputs with nulls filled from statistics of the training accounts."""
+    master = account_master(spark, tables_dir)
+    train = split_stratified(spark, tables_dir).where(F.col("split") == "train").select("cuenta")
+    fills = prepare.fit_imputer(master.join(train, "cuenta", "left_semi"))
+    return prepare.impute(master, fills)
+
+
+def encode_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency-ordered integer codes of categorical account fields."""
+    return prepare.encode_categoricals(clean_accounts(spark, tables_dir))
+
+
+def scale_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardised numeric master columns."""
+    return prepare.scale(account_master(spark, tables_dir), method="zscore")
+
+
+def scale_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric master columns rescaled to [0, 1]."""
+    return prepare.scale(account_master(spark, tables_dir), method="minmax")
+
+
+# Models ----------------------------------------------------------------------------------
+
+def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows of labeled accounts with their label, split and fold."""
+    split = split_stratified(spark, tables_dir).select("cuenta", "label", "split", "fold")
+    return feature_table(spark, tables_dir).join(split, "cuenta")
+
+
+def _train(spark: SparkSession, tables_dir: str, kind: str, name: str):
+    training = materialize(training_set(spark, tables_dir))
+    return models.train_and_report(training, kind, run_dir(spark, name)) + (training,)
+
+
+def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic-regression mule classifier: quality per split."""
+    return _train(spark, tables_dir, "logistic", "train_logistic")[0]
+
+
+def train_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decision-tree mule classifier: quality per split."""
+    return _train(spark, tables_dir, "decision_tree", "train_decision_tree")[0]
+
+
+def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gradient-boosted-trees mule classifier: quality per split."""
+    return _train(spark, tables_dir, "gbt", "train_gbt")[0]
+
+
+def cross_validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area per model kind on five stratified folds of the non-test accounts."""
+    training = materialize(training_set(spark, tables_dir))
+    return models.cross_validate(training)
+
+
+def _scored_logistic(spark: SparkSession, tables_dir: str):
+    metrics, model, numeric, text, training = _train(spark, tables_dir, "logistic", "score_accounts")
+    accounts = materialize(feature_table(spark, tables_dir))
+    scores = models.score(model, accounts, numeric).select("cuenta", "score")
+    return model, numeric, text, training, accounts, scores
+
+
+def score_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mule risk score for every account from the saved and reloaded logistic model."""
+    out = run_dir(spark, "account_scores")
+    scores = _scored_logistic(spark, tables_dir)[5]
+    scores.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def explain_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-input log-odds contributions of each account's logistic score."""
+    model, numeric, text, training, accounts, _ = _scored_logistic(spark, tables_dir)
+    names = models.feature_names(model, training, numeric)
+    out = run_dir(spark, "explain_linear")
+    explain.explain_linear(model, numeric, names, training, accounts).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def _gbt_explained(spark: SparkSession, tables_dir: str):
+    path = run_dir(spark, "train_gbt")
+    training = materialize(training_set(spark, tables_dir))
+    metrics, model, numeric, text = models.train_and_report(training, "gbt", path)
+    names = models.feature_names(model, training, numeric)
+    accounts = materialize(feature_table(spark, tables_dir))
+    contrib = explain.explain_trees(spark, model, f"{path}/model", numeric, names, accounts)
+    return model, names, contrib
+
+
+def explain_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact tree SHAP contributions of each account's boosted-trees margin."""
+    contrib = _gbt_explained(spark, tables_dir)[2]
+    out = run_dir(spark, "explain_trees")
+    contrib.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def global_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inputs ranked by mean absolute contribution for the logistic and boosted models."""
+    model, numeric, text, training, accounts, _ = _scored_logistic(spark, tables_dir)
+    names = models.feature_names(model, training, numeric)
+    linear = explain.explain_linear(model, numeric, names, training, accounts)
+    coef = models.coefficient_table(model, names).select(
+        "feature", F.abs("coefficient").alias("model_importance"))
+    gbt_model, gbt_names, trees = _gbt_explained(spark, tables_dir)
+    imp = models.importance_table(gbt_model, gbt_names).select(
+        "feature", F.col("importance").alias("model_importance"))
+    return explain.global_importance({"logistic": linear, "gbt": trees},
+                                     {"logistic": coef, "gbt": imp})
+
+
+def decision_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split conditions on each account's path through the decision tree."""
+    path = run_dir(spark, "train_decision_tree")
+    training = materialize(training_set(spark, tables_dir))
+    depth = 5
+    metrics, model, numeric, text = models.train_and_report(
+        training, "decision_tree", path, {"maxDepth": depth})
+    names = models.feature_names(model, training, numeric)
+    return explain.decision_paths(spark, model, f"{path}/model", numeric, names,
+                                  materialize(feature_table(spark, tables_dir)), depth)
+
+
+def explained_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 200 accounts by model score with their three strongest risk reasons."""
+    model, numeric, text, training, accounts, scores = _scored_logistic(spark, tables_dir)
+    names = models.feature_names(model, training, numeric)
+    contrib = explain.explain_linear(model, numeric, names, training, accounts)
+    out = run_dir(spark, "explained_review_queue")
+    explain.explained_review_queue(scores, contrib, 200).write.parquet(out)
+    return spark.read.parquet(out)

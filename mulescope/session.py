@@ -56,3 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used before iterative work (model fitting, repeated scoring) so each pass reads the
+    stored rows instead of re-running the whole upstream plan; a lost executor's share
+    is re-read from shared storage, not recomputed from the sources.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
