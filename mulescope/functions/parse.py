@@ -27,12 +27,9 @@ DAYS_PER_YEAR = 365.25
 def parse_compact_date(col: Column) -> Column:
     """Parse an untrimmed ``YYYYMMDD`` string; anything else (7 digits, padding,
     impossible days, years outside the valid range) becomes null."""
-    parsed = F.try_to_date(col, "yyyyMMdd")
-    return F.when(
-        col.rlike(r"\A[0-9]{8}\z")
-        & F.year(parsed).between(MIN_VALID_YEAR, MAX_VALID_YEAR),
-        parsed,
-    )
+    year = F.substring(col, 1, 4).try_cast("int")
+    return F.when(col.rlike(r"\A[0-9]{8}\z") & year.between(MIN_VALID_YEAR, MAX_VALID_YEAR),
+                  F.try_to_date(col, "yyyyMMdd"))
 
 
 def parse_number(col: Column) -> Column:

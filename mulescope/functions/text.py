@@ -46,8 +46,9 @@ _CP1252_ENCODABLE = "\\A[\\u0000-\\u007F\\u00A0-\\u00FF" + "".join(
 
 def normalize_whitespace(col: Column) -> Column:
     """Collapse each run of Unicode whitespace to one space and trim; '' stays ''."""
-    collapsed = F.regexp_replace(col, WHITESPACE_CLASS + "+", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    # After collapsing, any leading or trailing whitespace is a single space, which
+    # trim() removes.
+    return F.trim(F.regexp_replace(col, WHITESPACE_CLASS + "+", " "))
 
 
 def null_placeholders(col: Column, tokens=PLACEHOLDER_TOKENS, extra_tokens=()) -> Column:
@@ -67,7 +68,10 @@ def repair_mojibake(col: Column) -> Column:
     """
     as_latin1 = F.translate(col, CP1252_HIGH, CP1252_HIGH_AS_LATIN1)
     decoded = F.try_validate_utf8(F.encode(as_latin1, "ISO-8859-1").cast("string"))
-    return F.when(col.rlike(_CP1252_ENCODABLE) & decoded.isNotNull(), decoded).otherwise(col)
+    # Pure ASCII (as many characters as UTF-8 bytes) is its own repair: skip the work.
+    ascii_only = F.length(col) == F.octet_length(col)
+    return F.when(ascii_only, col).otherwise(
+        F.coalesce(F.when(col.rlike(_CP1252_ENCODABLE), decoded), col))
 
 
 # Description keyword rules, first match wins, on the upper-cased text without accent
@@ -88,8 +92,11 @@ CATEGORIES = tuple(name for name, _ in CATEGORY_RULES) + (FALLBACK_CATEGORY,)
 
 
 def categorize_description(col: Column, rules=CATEGORY_RULES,
-                           fallback: str = FALLBACK_CATEGORY) -> Column:
-    """Map a description to the first category whose keyword it contains."""
+                           fallback: str = FALLBACK_CATEGORY, upper_cased: bool = False) -> Column:
+    """Map a description to the first category whose keyword it contains.
+
+    Pass an already upper-cased column with ``upper_cased=True`` to avoid repeating
+    the case conversion for every keyword."""
     text = F.upper(F.coalesce(col, F.lit("")))
     expr = None
     for name, keywords in rules:

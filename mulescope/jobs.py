@@ -25,7 +25,7 @@ def raw_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, MOVEMENTS)
+    return read_table(spark, tables_dir, MOVEMENTS, spread=True)
 
 
 def clean_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,3 +417,12 @@ def explained_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "explained_review_queue")
     explain.explained_review_queue(scores, contrib, 200).write.parquet(out)
     return spark.read.parquet(out)
+
+
+# Whole preprocessing job ----------------------------------------------------------------
+
+def preprocess_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the preprocessing job into a fresh folder and return its audit of row counts."""
+    from mulescope.plans.preprocess import preprocess_run as run
+    return run(spark, raw_accounts(spark, tables_dir), raw_movements(spark, tables_dir),
+               run_dir(spark, "preprocess"))

@@ -155,13 +155,15 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
              .when(F.col("indcarabo") == "-", F.lit(-1)).otherwise(F.lit(0)))
     known = _present(df, TX_COLUMNS)
     extra = [c for c in df.columns if c not in known]
+    # Upper-case the description once; the keyword rules test it many times.
+    df = df.withColumn("_desc_upper", F.upper(F.coalesce(F.col("desmovefec"), F.lit(""))))
     return df.select(
         *known, *extra,
         # + 0.0 turns a zero debit's -0.0 into 0.0.
         (sign.cast("double") * F.abs(F.col("efecbruto")) + F.lit(0.0)).alias("signed_amount"),
         (sign == 1).alias("is_credit"),
         (sign == -1).alias("is_debit"),
-        categorize_description(F.col("desmovefec")).alias("tx_category"),
+        categorize_description(F.col("_desc_upper"), upper_cased=True).alias("tx_category"),
     )
 
 

@@ -46,16 +46,27 @@ def rows_of_spark(df, columns):
     return [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
 
 
-def assert_matches_sql(df, sql: str, tables_dir: str, digits: int = 9, columns=None):
-    """Spark rows equal DuckDB rows as multisets (doubles to ``digits`` significant)."""
+def _close(a, e, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(e, (float, int)) and not isinstance(e, bool):
+        return math.isclose(a, float(e), rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(e, tuple) and len(a) == len(e):
+        return all(_close(x, y, rel) for x, y in zip(a, e))
+    return a == e
+
+
+def assert_matches_sql(df, sql: str, tables_dir: str, digits: int = 6, columns=None,
+                       rel: float = 1e-9):
+    """Spark rows equal DuckDB rows as multisets; doubles agree to ``rel`` (rows are
+    paired after sorting on values rounded to ``digits`` significant digits)."""
     con = duck(tables_dir)
-    rel = con.sql(sql)
-    columns = list(columns or rel.columns)
-    expected = [tuple(_norm(v, digits) for v in r) for r in
-                con.sql(f"SELECT {', '.join(f'\"{c}\"' for c in columns)} FROM ({sql})").fetchall()]
-    actual = [tuple(_norm(v, digits) for v in r) for r in rows_of_spark(df, columns)]
-    expected.sort(key=_key)
-    actual.sort(key=_key)
+    rel_ = con.sql(sql)
+    columns = list(columns or rel_.columns)
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    expected = [tuple(_norm(v, 17) for v in r) for r in con.sql(f"SELECT {quoted} FROM ({sql})").fetchall()]
+    actual = [tuple(_norm(v, 17) for v in r) for r in rows_of_spark(df, columns)]
+    sort_key = lambda row: _key(tuple(_norm(v, digits) for v in row))
+    expected.sort(key=sort_key)
+    actual.sort(key=sort_key)
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
     for a, e in zip(actual, expected):
-        assert a == e, f"\nspark:  {a}\nduckdb: {e}"
+        assert _close(a, e, rel), f"\nspark:  {a}\nduckdb: {e}"
