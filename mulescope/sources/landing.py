@@ -1,9 +1,9 @@
 """Landing raw CSV export files into an all-string table, once per file.
 
-The landing table is Parquet partitioned by ``source_file``, so the set of files already
-landed is known from the table's partitions and a file offered again (a redelivery, or
-the same file in two folders) is skipped. Malformed records are counted and kept aside
-rather than silently cut.
+The landing table is Parquet partitioned by extract month; the set of files already
+landed is read from its ``source_file`` column (one small dictionary-encoded column),
+and a file offered again (a redelivery, or the same file in two folders) is skipped.
+Malformed records are counted and kept aside rather than silently cut.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
 
 
 def landed_files(spark: SparkSession, landing_path: str) -> set[str]:
-    """Names of the files already in the landing table (from its partition folders)."""
+    """Names of the files already in the landing table."""
     try:
         landed = spark.read.parquet(landing_path).select("source_file").distinct()
     except Exception as err:  # no table yet
@@ -61,8 +61,9 @@ def land_exports(spark: SparkSession, folder: str, landing_path: str,
         (raw.where(F.col(CORRUPT_COLUMN).isNotNull())
             .select("source_file", "source_line", CORRUPT_COLUMN)
             .write.mode("append").parquet(landing_path.rstrip("/") + "_malformed"))
-    (raw.select(*columns, "source_line", "source_file")
-        .write.mode("append").partitionBy("source_file").parquet(landing_path))
+    month = F.regexp_extract("source_file", r"(\d{6})\d{2}", 1)
+    (raw.select(*columns, "source_line", "source_file", month.alias("extract_month"))
+        .write.mode("append").partitionBy("extract_month").parquet(landing_path))
     raw.unpersist()
     return report
 
