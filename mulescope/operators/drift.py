@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mulescope.functions.parse import quarter_label
 from mulescope.functions.stats import chi2_pvalue, kolmogorov_pvalue
 from mulescope.operators.ordered import exact_quantiles, running_totals
+from mulescope.session import materialize
 
 
 def numeric_drift_features() -> dict:
@@ -33,10 +34,6 @@ def stack_features(df: DataFrame, period, features: dict) -> DataFrame:
         for name, expr in features.items()])).alias("fv")).select("fv.feature", "period", "fv.value")
 
 
-def _later_periods(long: DataFrame, baseline: str) -> DataFrame:
-    return long.where(F.col("period") > baseline).select("feature", "period").distinct()
-
-
 def ks_by_period(long: DataFrame, baseline: str) -> DataFrame:
     """KS statistic and asymptotic p-value of each later period against ``baseline``.
 
@@ -44,9 +41,9 @@ def ks_by_period(long: DataFrame, baseline: str) -> DataFrame:
     are paired with each later period's, and both are accumulated in value order with
     distributed running totals.
     """
-    counts = (long.where(F.col("value").isNotNull())
-                  .groupBy("feature", "period", "value").agg(F.count(F.lit(1)).alias("c")))
-    later = _later_periods(long, baseline)
+    counts = materialize(long.where(F.col("value").isNotNull())
+                         .groupBy("feature", "period", "value").agg(F.count(F.lit(1)).alias("c")))
+    later = counts.where(F.col("period") > baseline).select("feature", "period").distinct()
     base = counts.where(F.col("period") == baseline).select(
         "feature", "value", F.col("c").alias("cb"), F.lit(0).cast("long").alias("cp"))
     base = base.join(F.broadcast(later), "feature")
@@ -73,19 +70,21 @@ def psi_by_period(long: DataFrame, group: str, baselines: DataFrame, bins: int =
     ``long`` has ``group``, ``period`` and ``value``; ``baselines`` maps each group to
     its baseline period (column ``base``). Edges are the baseline's exact deciles
     (duplicates removed) with open outer bins and a bin for nulls; shares are floored
-    at ``floor``. Returns ``group, period, n, psi``.
+    at ``floor``. Returns ``group, period, n, psi``. Everything after the first step
+    works on counts per distinct value.
     """
     probs = [i / bins for i in range(1, bins)]
-    base_rows = long.join(F.broadcast(baselines), group).where(F.col("period") == F.col("base"))
-    q = exact_quantiles(base_rows, "value", probs, [group])
+    counts = materialize(long.groupBy(group, "period", "value").agg(F.count(F.lit(1)).alias("c")))
+    base_counts = counts.join(F.broadcast(baselines), group).where(F.col("period") == F.col("base"))
+    q = exact_quantiles(base_counts, "value", probs, [group], weight="c")
     edges = q.groupBy(group).agg(F.array_sort(F.collect_set("quantile")).alias("_edges"))
     v = F.col("value")
-    binned = long.join(F.broadcast(edges), group, "left").withColumn(
+    binned = counts.join(F.broadcast(edges), group, "left").withColumn(
         "_bin", F.when(v.isNull(), F.lit(-1)).otherwise(
             F.size(F.filter(F.coalesce("_edges", F.array().cast("array<double>")), lambda e: e < v))))
-    counts = binned.groupBy(group, "period", "_bin").agg(F.count(F.lit(1)).alias("c"))
-    totals = counts.groupBy(group, "period").agg(F.sum("c").alias("n"))
-    shares = counts.join(totals, [group, "period"]).select(
+    per_bin = binned.groupBy(group, "period", "_bin").agg(F.sum("c").alias("c"))
+    totals = per_bin.groupBy(group, "period").agg(F.sum("c").alias("n"))
+    shares = per_bin.join(totals, [group, "period"]).select(
         group, "period", "_bin", (F.col("c") / F.col("n")).alias("p"))
     base_shares = (shares.join(F.broadcast(baselines), group)
                          .where(F.col("period") == F.col("base"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mulescope.functions.parse import DEFAULT_AS_OF
 from mulescope.functions.text import CATEGORIES
 from mulescope.operators.ledger import credit_sum, debit_sum
+from mulescope.session import materialize
 
 # Age bands by whole years of age: (lower bound, label); the last is open-ended.
 AGE_BANDS = ((14, "14-24"), (25, "25-34"), (35, "35-44"), (45, "45-54"), (55, "55-64"),
@@ -125,27 +126,29 @@ def gap_moments(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
     With ``c_d`` rows on each active day, an account's ``k`` rows give ``k - 1`` gaps:
     ``k - m`` zeros (same-day neighbours, ``m`` active days) and the ``m - 1`` gaps
-    between consecutive active days. Moments are exact integer sums (decimal).
+    between consecutive active days. One aggregation over per-day rows (each day
+    contributes its gap to the previous day once and ``c_d - 1`` zeros as a weighted
+    value); moments are exact integer sums (decimal).
     """
     per_day = (ledger_up_to(tx, as_of).groupBy("cuenta", "fecoper")
                .agg(F.count(F.lit(1)).alias("_c")))
     w = Window.partitionBy("cuenta").orderBy("fecoper")
-    gaps = per_day.withColumn("_gap", F.datediff("fecoper", F.lag("fecoper").over(w)))
-    # (gap value, frequency): day-to-day gaps once each, plus the same-day zeros.
+    gaps = per_day.withColumn("_gap", F.datediff("fecoper", F.lag("fecoper").over(w)).cast("long"))
     weighted = gaps.select("cuenta", F.explode(F.array(
-        F.struct(F.col("_gap").cast("long").alias("g"), F.lit(1).cast("long").alias("f")),
-        F.struct(F.lit(0).cast("long").alias("g"), (F.col("_c") - 1).cast("long").alias("f"))
-    )).alias("w")).select("cuenta", "w.g", "w.f").where(F.col("g").isNotNull() & (F.col("f") > 0))
+        F.struct(F.col("_gap").alias("g"), F.lit(1).cast("long").alias("f"), F.col("_c").alias("c")),
+        F.struct(F.lit(0).cast("long").alias("g"), (F.col("_c") - 1).cast("long").alias("f"),
+                 F.lit(0).cast("long").alias("c")))).alias("w")).select("cuenta", "w.*")
+    # A value counts when it exists (the first day has no gap) with a positive weight.
+    g = F.when(F.col("g").isNotNull() & (F.col("f") > 0), F.col("g"))
     dec = "decimal(38,0)"
     moments = weighted.groupBy("cuenta").agg(
-        F.sum("f").alias("n_gaps"),
-        F.sum((F.col("g") * F.col("f")).cast(dec)).alias("_s"),
-        F.sum((F.col("g") * F.col("g") * F.col("f")).cast(dec)).alias("_q"),
-        F.min("g").alias("gap_min"), F.max("g").alias("gap_max"),
-        F.percentile("g", 0.5, F.col("f")).alias("gap_median"))
-    accounts = per_day.groupBy("cuenta").agg(F.sum("_c").alias("_k"))
-    return accounts.join(moments, "cuenta", "left").select(
-        "cuenta", (F.col("_k") - 1).cast("long").alias("n_gaps"),
+        (F.sum("c") - 1).alias("n_gaps"),
+        F.sum((g * F.col("f")).cast(dec)).alias("_s"),
+        F.sum((g * g * F.col("f")).cast(dec)).alias("_q"),
+        F.min(g).alias("gap_min"), F.max(g).alias("gap_max"),
+        F.percentile(g, 0.5, F.col("f")).alias("gap_median"))
+    return moments.select(
+        "cuenta", F.col("n_gaps").cast("long"),
         F.col("gap_min").cast("double"), F.col("gap_max").cast("double"),
         F.col("gap_median").cast("double"),
         F.col("_s").cast("double").alias("_s"),
@@ -154,9 +157,10 @@ def gap_moments(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         .alias("_m2n"))
 
 
-def inter_arrival(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def inter_arrival(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                  moments: DataFrame | None = None) -> DataFrame:
     """Count, min, mean, median, max and sample deviation of day gaps per account."""
-    g = gap_moments(tx, as_of)
+    g = gap_moments(tx, as_of) if moments is None else moments
     n = F.col("n_gaps").cast("double")
     has = F.col("n_gaps") > 0
     return g.select(
@@ -168,10 +172,11 @@ def inter_arrival(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         F.when(F.col("n_gaps") > 1, F.sqrt(F.col("_m2n") / (n * (n - 1)))).alias("gap_stddev"))
 
 
-def burstiness(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def burstiness(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+               moments: DataFrame | None = None) -> DataFrame:
     """``(sigma - mu) / (sigma + mu)`` of the gaps, population sigma (Goh and Barabasi);
     null below two gaps or when ``sigma + mu = 0``."""
-    g = gap_moments(tx, as_of)
+    g = gap_moments(tx, as_of) if moments is None else moments
     n = F.col("n_gaps").cast("double")
     mu = F.col("_s") / n
     sigma = F.sqrt(F.col("_m2n")) / n
@@ -197,9 +202,13 @@ def feature_table(accounts: DataFrame, tx: DataFrame,
     feature (all joins are keyed by ``cuenta`` on per-account aggregates)."""
     base = accounts.select("cuenta", "balance_2025_12_31", "age_years",
                            "tipo_de_persona_titular", "os", "device_brand", "pais_residencia_ok")
-    tx_asof = ledger_up_to(tx, as_of)
-    gaps = inter_arrival(tx_asof, as_of)
-    burst = burstiness(tx_asof, as_of).drop("n_gaps")
+    # The as-of ledger feeds five feature groups: store its few needed columns once
+    # rather than cleaning the raw ledger once per group.
+    tx_asof = materialize(ledger_up_to(tx, as_of).select(
+        "cuenta", "fecoper", "efecbruto", "signed_amount", "is_credit", "is_debit", "tx_category"))
+    moments = gap_moments(tx_asof, as_of)
+    gaps = inter_arrival(tx_asof, as_of, moments)
+    burst = burstiness(tx_asof, as_of, moments).drop("n_gaps")
     out = (base.join(account_features(accounts), "cuenta", "left")
                .join(transaction_features(tx_asof, as_of), "cuenta", "left")
                .join(recency_features(accounts, tx_asof, as_of), "cuenta", "left")

@@ -83,12 +83,13 @@ def value_counts(df: DataFrame, value: str, partition_by=(), weight: str | None
 
 
 def exact_quantiles(df: DataFrame, value: str, probs, partition_by=(),
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, weight: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolating linearly between order
     statistics at position ``p * (n - 1)`` (0-based); nulls are ignored.
 
     Returns one row per group and probability: ``*partition_by, p, quantile``. Groups
-    with no non-null value give no row. Works on counts per distinct value with
+    with no non-null value give no row. ``weight`` names a row-count column when the
+    input is already counted per value. Works on counts per distinct value with
     distributed running totals, so no group is collected into one task.
     """
     part = list(partition_by)
@@ -96,7 +97,7 @@ def exact_quantiles(df: DataFrame, value: str, probs, partition_by=(),
     if not grouped:
         df = df.withColumn("_grp", F.lit(0))
         part = ["_grp"]
-    counts = value_counts(df, value, part)
+    counts = value_counts(df, value, part, weight)
     cum = running_totals(counts, [(value, True)], ["_n"], part, buckets)
     cum = cum.withColumn("_before", F.col("_n_cum") - F.col("_n"))
     totals = counts.groupBy(*part).agg(F.sum("_n").alias("_total"))
