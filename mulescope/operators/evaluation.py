@@ -139,3 +139,78 @@ def review_queue(current: DataFrame, capacity: int = 200, score: str = "score",
                   .orderBy(F.col(score).desc(), F.col(key).asc()).limit(capacity))
     w = Window.partitionBy(F.lit(0)).orderBy(F.col(score).desc(), F.col(key).asc())
     return top.select(F.row_number().over(w).alias("rank"), key, score, *extra)
+
+
+# Reference SQL (DuckDB dialect): brute-force definitions over the labeled legacy scores.
+def _on_scored(body: str) -> str:
+    from mulescope.operators.labels import SCORE_ASOF_CASE_CTE
+    return (f"WITH {SCORE_ASOF_CASE_CTE},\n"
+            f"scored AS (SELECT * FROM score_asof_case WHERE score IS NOT NULL)\n{body}")
+
+
+CONFUSION_METRICS_SQL = _on_scored("""
+SELECT 0.5 AS threshold,
+       count(*) FILTER (WHERE score >= 0.5 AND label = 1) AS tp,
+       count(*) FILTER (WHERE score >= 0.5 AND label <> 1) AS fp,
+       count(*) FILTER (WHERE score < 0.5 AND label = 1) AS fn,
+       count(*) FILTER (WHERE score < 0.5 AND label <> 1) AS tn,
+       tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall
+FROM scored""")
+
+AUC_METRICS_SQL = _on_scored("""
+, pairs AS (
+  SELECT sum(CASE WHEN p.score > q.score THEN 1.0 WHEN p.score = q.score THEN 0.5 ELSE 0 END) AS wins
+  FROM scored p JOIN scored q ON p.label = 1 AND q.label <> 1),
+thresholds AS (
+  SELECT DISTINCT t.score AS t,
+         (SELECT count(*) FILTER (WHERE label = 1) FROM scored s WHERE s.score >= t.score) AS tp_t,
+         (SELECT count(*) FROM scored s WHERE s.score >= t.score) AS n_t,
+         (SELECT count(*) FILTER (WHERE label = 1) FROM scored s WHERE s.score = t.score) AS pos_t
+  FROM scored t),
+totals AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_pos FROM scored)
+SELECT n, n_pos,
+       CASE WHEN n_pos > 0 AND n > n_pos THEN (SELECT wins FROM pairs) / (n_pos * (n - n_pos)) END AS roc_auc,
+       CASE WHEN n_pos > 0 AND n > n_pos
+            THEN (SELECT sum(pos_t * tp_t / n_t) FROM thresholds) / n_pos END AS pr_auc
+FROM totals""")
+
+PR_CURVE_SQL = _on_scored("""
+, th AS (SELECT DISTINCT score AS t FROM scored),
+counts AS (SELECT t, count(*) AS n_alerts, count(*) FILTER (WHERE s.label = 1) AS tp,
+                  count(*) FILTER (WHERE s.label <> 1) AS fp
+           FROM th JOIN scored s ON s.score >= th.t GROUP BY t)
+SELECT t AS threshold, n_alerts, tp, fp, tp / n_alerts AS precision,
+       tp / nullif((SELECT count(*) FILTER (WHERE label = 1) FROM scored), 0) AS recall
+FROM counts""")
+
+LIFT_TABLE_SQL = _on_scored("""
+, pos AS (SELECT label, (row_number() OVER (ORDER BY score DESC, cuenta) - 1) AS i,
+                 count(*) OVER () AS n_all, count(*) FILTER (WHERE label = 1) OVER () AS p_all
+          FROM scored),
+dec AS (SELECT (floor(10 * i / n_all) + 1)::INT AS decile, count(*) AS n,
+               count(*) FILTER (WHERE label = 1) AS n_pos, any_value(n_all) AS n_all,
+               any_value(p_all) AS p_all FROM pos GROUP BY 1)
+SELECT decile, n, n_pos, n_pos / n AS rate,
+       CASE WHEN p_all > 0 THEN (n_pos / n) / (p_all / n_all) END AS lift,
+       CASE WHEN p_all > 0 THEN (sum(n_pos) OVER w / sum(n) OVER w) / (p_all / n_all) END AS cum_lift,
+       CASE WHEN p_all > 0 THEN sum(n_pos) OVER w / p_all END AS cum_capture
+FROM dec WINDOW w AS (ORDER BY decile ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""")
+
+CURRENT_SCORES_CTE = """
+current_scores AS (
+  SELECT cuenta, score, model_version, scored_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY cuenta ORDER BY scored_at DESC, model_version DESC) AS rn
+    FROM (SELECT DISTINCT * FROM risk_scores WHERE score IS NOT NULL)) WHERE rn = 1)"""
+
+CAPACITY_THRESHOLD_SQL = f"""WITH {CURRENT_SCORES_CTE},
+t AS (SELECT DISTINCT c.score AS t,
+             (SELECT count(*) FROM current_scores s WHERE s.score >= c.score) AS alerts
+      FROM current_scores c)
+SELECT 200::BIGINT AS capacity, (SELECT count(*) FROM current_scores) AS n_scored,
+       (SELECT min(t) FROM t WHERE alerts <= 200) AS threshold,
+       coalesce((SELECT alerts FROM t WHERE alerts <= 200 ORDER BY t LIMIT 1), 0) AS n_alerts"""
+
+REVIEW_QUEUE_SQL = f"""WITH {CURRENT_SCORES_CTE}
+SELECT row_number() OVER (ORDER BY score DESC, cuenta) AS rank, cuenta, score, model_version,
+       scored_at
+FROM current_scores ORDER BY score DESC, cuenta LIMIT 200"""

@@ -122,3 +122,44 @@ def class_balance(labels: DataFrame, accounts: DataFrame, segment: str = "pais_r
                        F.col("n_accounts").cast("long"),
                        (F.col("n_accounts") / F.sum("n_accounts").over(w_seg)).alias("share"))
     return a.unionByName(s)
+
+
+# Reference SQL (DuckDB dialect) over ``case_outcomes`` and ``risk_scores`` views.
+LATEST_CASE_LABEL_CTE = """
+latest_case_label AS (
+  SELECT cuenta, label, case_id, opened_at, decided_at, n_cases FROM (
+    SELECT trim(cuenta) AS cuenta,
+           CASE trim(outcome) WHEN 'MULA' THEN 1 ELSE 0 END AS label,
+           case_id, opened_at, closed_at AS decided_at,
+           count(*) OVER (PARTITION BY trim(cuenta)) AS n_cases,
+           closed_at IS NOT NULL AND trim(outcome) IN ('MULA', 'NO MULA') AS counting,
+           row_number() OVER (PARTITION BY trim(cuenta)
+                              ORDER BY (closed_at IS NOT NULL AND trim(outcome) IN ('MULA', 'NO MULA')) DESC,
+                                       closed_at DESC, case_id DESC) AS rn
+    FROM case_outcomes) WHERE rn = 1 AND counting)"""
+LATEST_CASE_LABEL_SQL = f"WITH {LATEST_CASE_LABEL_CTE}\nSELECT * FROM latest_case_label"
+
+SPLIT_STRATIFIED_SQL = f"""WITH {LATEST_CASE_LABEL_CTE},
+ranked AS (
+  SELECT cuenta, label,
+         row_number() OVER (PARTITION BY label ORDER BY md5('42:' || cuenta), cuenta) - 1 AS i,
+         count(*) OVER (PARTITION BY label) AS n
+  FROM latest_case_label)
+SELECT cuenta, label,
+       CASE WHEN i < floor(0.6 * n) THEN 'train' WHEN i < floor(0.8 * n) THEN 'validation'
+            ELSE 'test' END AS split,
+       floor(5 * i / n)::INT AS fold
+FROM ranked"""
+
+SCORE_ASOF_CASE_CTE = f"""{LATEST_CASE_LABEL_CTE},
+scores AS (SELECT DISTINCT * FROM risk_scores WHERE score IS NOT NULL),
+score_asof_case AS (
+  SELECT l.cuenta, l.label, l.opened_at, l.decided_at, s.model_version, s.scored_at, s.score
+  FROM latest_case_label l LEFT JOIN (
+    SELECT l2.cuenta, s2.model_version, s2.scored_at, s2.score,
+           row_number() OVER (PARTITION BY l2.cuenta ORDER BY s2.scored_at DESC,
+                              s2.model_version DESC) AS rn
+    FROM latest_case_label l2 JOIN scores s2
+      ON s2.cuenta = l2.cuenta AND s2.scored_at <= l2.opened_at) s
+  ON s.cuenta = l.cuenta AND s.rn = 1)"""
+SCORE_ASOF_CASE_SQL = f"WITH {SCORE_ASOF_CASE_CTE}\nSELECT * FROM score_asof_case"
