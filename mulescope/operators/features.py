@@ -234,3 +234,74 @@ def device_sharing_groups(accounts: DataFrame, labels: DataFrame) -> DataFrame:
                 .where(F.col("n_accounts") >= 2)
                 .select(*handset, F.col("n_accounts").cast("long"), F.col("n_labeled").cast("long"),
                         F.col("n_mules").cast("long"), "accounts"))
+
+
+# Reference SQL (DuckDB dialect), brute force over the raw tables as views.
+def _with_ledger(body: str, accounts: bool = False) -> str:
+    from mulescope.operators.cleaning import CLEAN_ACCOUNTS_CTE, CLEAN_TRANSACTIONS_CTE
+    ctes = [CLEAN_TRANSACTIONS_CTE] + ([CLEAN_ACCOUNTS_CTE] if accounts else [])
+    return ("WITH " + ",\n".join(ctes) + ",\nupto AS (SELECT * FROM clean_transactions "
+            "WHERE cuenta IS NOT NULL AND fecoper <= DATE '2025-12-31')\n" + body)
+
+
+TRANSACTION_FEATURES_SQL = _with_ledger(
+    "SELECT cuenta, count(*) AS n_transactions,\n"
+    "  CASE WHEN coalesce(sum(signed_amount) FILTER (WHERE signed_amount > 0), 0) <> 0 THEN\n"
+    "    -coalesce(sum(signed_amount) FILTER (WHERE signed_amount < 0), 0)\n"
+    "    / sum(signed_amount) FILTER (WHERE signed_amount > 0) END AS pass_through_ratio,\n"
+    "  count(*) FILTER (WHERE is_credit) / count(*) AS credit_share,\n"
+    "  stddev_samp(abs(efecbruto)) AS amount_stddev, count(DISTINCT fecoper) AS active_days,\n  "
+    + ",\n  ".join(f"count(*) FILTER (WHERE tx_category = '{c}') / count(*) AS share_{c}"
+                   for c in CATEGORIES)
+    + "\nFROM upto GROUP BY cuenta")
+
+RECENCY_FEATURES_SQL = _with_ledger("""
+SELECT a.cuenta,
+  datediff('day', max(t.fecoper), DATE '2025-12-31') AS days_since_last_tx,
+  datediff('day', max(t.fecoper) FILTER (WHERE t.is_credit), DATE '2025-12-31') AS days_since_last_credit,
+  datediff('day', max(t.fecoper) FILTER (WHERE t.is_debit), DATE '2025-12-31') AS days_since_last_debit
+FROM clean_accounts a LEFT JOIN upto t ON t.cuenta = a.cuenta GROUP BY a.cuenta""", accounts=True)
+
+_GAPS_CTE = """, gaps AS (
+  SELECT cuenta, datediff('day', lag(fecoper) OVER (PARTITION BY cuenta ORDER BY fecoper), fecoper)
+         AS gap FROM upto)"""
+
+INTER_ARRIVAL_SQL = _with_ledger(_GAPS_CTE + """
+SELECT cuenta, count(gap) AS n_gaps, min(gap)::DOUBLE AS gap_min, avg(gap) AS gap_mean,
+       quantile_cont(gap, 0.5) AS gap_median, max(gap)::DOUBLE AS gap_max,
+       stddev_samp(gap) AS gap_stddev
+FROM gaps GROUP BY cuenta""")
+
+BURSTINESS_SQL = _with_ledger(_GAPS_CTE + """
+SELECT cuenta, count(gap) AS n_gaps,
+       CASE WHEN count(gap) >= 2 AND stddev_pop(gap) + avg(gap) <> 0
+            THEN (stddev_pop(gap) - avg(gap)) / (stddev_pop(gap) + avg(gap)) END AS burstiness
+FROM gaps GROUP BY cuenta""")
+
+ROLLING_FEATURES_SQL = _with_ledger("""
+, rows_ AS (SELECT * FROM clean_transactions WHERE cuenta IS NOT NULL)
+SELECT r.cuenta, r.fecoper, r.source_file, r.source_line, r.signed_amount,
+""" + ",\n".join(
+    f"  count(*) FILTER (WHERE o.fecoper > r.fecoper - {n}) AS n_{n}d,\n"
+    f"  coalesce(sum(o.signed_amount) FILTER (WHERE o.fecoper > r.fecoper - {n} AND o.signed_amount > 0), 0) AS credit_{n}d,\n"
+    f"  coalesce(sum(o.signed_amount) FILTER (WHERE o.fecoper > r.fecoper - {n} AND o.signed_amount < 0), 0) AS debit_{n}d"
+    for n in ROLLING_DAYS) + """
+FROM (SELECT *, row_number() OVER () AS rid FROM rows_) r
+JOIN rows_ o ON o.cuenta = r.cuenta AND o.fecoper <= r.fecoper AND o.fecoper > r.fecoper - 90
+GROUP BY r.rid, r.cuenta, r.fecoper, r.source_file, r.source_line, r.signed_amount""")
+
+ACCOUNT_FEATURES_SQL = _with_ledger("""
+, dev AS (SELECT device_brand, device_model, count(*) AS n FROM clean_accounts
+          WHERE device_brand IS NOT NULL AND device_model IS NOT NULL GROUP BY ALL)
+SELECT a.cuenta,
+  CASE WHEN age_years IS NULL THEN NULL WHEN floor(age_years) >= 65 THEN '65+'
+       WHEN floor(age_years) >= 55 THEN '55-64' WHEN floor(age_years) >= 45 THEN '45-54'
+       WHEN floor(age_years) >= 35 THEN '35-44' WHEN floor(age_years) >= 25 THEN '25-34'
+       ELSE '14-24' END AS age_band,
+  pais_de_nacionalidad_titular <> pais_residencia_ok AS residence_differs,
+  pais_de_nacimiento <> pais_de_nacionalidad_titular AS birth_country_differs,
+  ((a.os IS NULL)::INT + (a.device_name IS NULL)::INT + (a.device_brand IS NULL)::INT
+   + (a.device_model IS NULL)::INT) AS n_missing_device_fields,
+  d.n AS n_accounts_same_device
+FROM clean_accounts a LEFT JOIN dev d
+  ON d.device_brand = a.device_brand AND d.device_model = a.device_model""", accounts=True)
