@@ -115,3 +115,53 @@ def distribution_by_period(tx: DataFrame) -> DataFrame:
     w = Window.partitionBy("feature", "period")
     return counts.select("feature", "period", "bin", F.col("n").cast("long"),
                          (F.col("n") / F.sum("n").over(w)).alias("share"))
+
+
+# Reference SQL (DuckDB dialect), over the raw tables as views.
+def _with_ledger(body: str, extra_ctes: str = "") -> str:
+    from mulescope.operators.cleaning import CLEAN_TRANSACTIONS_CTE
+    return f"WITH {CLEAN_TRANSACTIONS_CTE}{extra_ctes}\n{body}"
+
+
+CATEGORY_MONTH_ROLLUP_SQL = _with_ledger("""
+SELECT year(fecoper)::INT AS year, month(fecoper)::INT AS month, tx_category,
+       count(*) AS n_transactions,
+       coalesce(sum(signed_amount) FILTER (WHERE signed_amount > 0), 0) AS total_credit,
+       coalesce(sum(signed_amount) FILTER (WHERE signed_amount < 0), 0) AS total_debit
+FROM clean_transactions
+GROUP BY GROUPING SETS ((year(fecoper), month(fecoper), tx_category), (year(fecoper), month(fecoper)),
+                        (year(fecoper)), ())""")
+
+TOP_ACCOUNTS_BY_VOLUME_SQL = _with_ledger("""
+SELECT month, rank, cuenta, gross_volume, n_transactions FROM (
+  SELECT strftime(fecoper, '%Y-%m') AS month, cuenta, sum(abs(efecbruto)) AS gross_volume,
+         count(*) AS n_transactions,
+         row_number() OVER (PARTITION BY strftime(fecoper, '%Y-%m')
+                            ORDER BY sum(abs(efecbruto)) DESC, cuenta) AS rank
+  FROM clean_transactions WHERE cuenta IS NOT NULL GROUP BY 1, 2) WHERE rank <= 10""")
+
+TOP_UNCATEGORIZED_DESCRIPTIONS_SQL = _with_ledger("""
+SELECT row_number() OVER (ORDER BY n_rows DESC, desmovefec) AS rank, desmovefec, n_rows, n_accounts
+FROM (SELECT desmovefec, count(*) AS n_rows, count(DISTINCT cuenta) AS n_accounts
+      FROM clean_transactions WHERE tx_category = 'other' AND desmovefec IS NOT NULL GROUP BY 1)
+ORDER BY n_rows DESC, desmovefec LIMIT 100""")
+
+MONTHLY_ACCOUNT_FLOWS_SQL = _with_ledger("""
+SELECT cuenta, date_trunc('month', fecoper)::DATE AS month, count(*) AS n_transactions,
+       coalesce(sum(signed_amount) FILTER (WHERE signed_amount > 0), 0) AS total_credit,
+       coalesce(sum(signed_amount) FILTER (WHERE signed_amount < 0), 0) AS total_debit,
+       coalesce(sum(signed_amount) FILTER (WHERE signed_amount > 0), 0)
+         + coalesce(sum(signed_amount) FILTER (WHERE signed_amount < 0), 0) AS net_flow
+FROM clean_transactions WHERE cuenta IS NOT NULL GROUP BY 1, 2""")
+
+DISTRIBUTION_BY_PERIOD_SQL = _with_ledger("""
+, long AS (
+  SELECT 'abs_amount' AS feature, strftime(fecoper, '%Y-%m') AS period,
+         CASE WHEN efecbruto = 0 THEN 'zero'
+              ELSE least(greatest(floor(log10(abs(efecbruto))), -2), 6)::INT::VARCHAR END AS bin
+  FROM clean_transactions
+  UNION ALL
+  SELECT 'tx_category', strftime(fecoper, '%Y-%m'), tx_category FROM clean_transactions)
+SELECT feature, period, bin, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY feature, period) AS share
+FROM long GROUP BY feature, period, bin""")
