@@ -162,3 +162,58 @@ def score_drift_psi(scores: DataFrame, bins: int = 10) -> DataFrame:
     return (psi.join(nulls, ["model_version", "period"])
                .select("model_version", F.col("period").alias("month"), F.col("n").alias("n_scores"),
                        F.col("n_null").cast("long"), "psi"))
+
+
+# Reference SQL (DuckDB dialect), brute force over the raw tables as views.
+def _quarterly(body: str) -> str:
+    from mulescope.operators.cleaning import CLEAN_TRANSACTIONS_CTE
+    return f"""WITH {CLEAN_TRANSACTIONS_CTE},
+long AS (
+  SELECT 'abs_amount' AS feature, year(fecoper) || 'Q' || quarter(fecoper) AS period,
+         abs(efecbruto) AS value FROM clean_transactions
+  UNION ALL
+  SELECT 'signed_amount', year(fecoper) || 'Q' || quarter(fecoper), signed_amount
+  FROM clean_transactions){body}"""
+
+
+DRIFT_KS_SQL = _quarterly("""
+, base AS (SELECT feature, value FROM long WHERE period = '2024Q1'),
+later AS (SELECT DISTINCT feature, period FROM long WHERE period > '2024Q1'),
+pts AS (SELECT DISTINCT l.feature, l.period, x.value FROM later l
+        JOIN long x ON x.feature = l.feature AND (x.period = l.period OR x.period = '2024Q1')),
+n AS (SELECT l.feature, l.period,
+             (SELECT count(*) FROM base b WHERE b.feature = l.feature) AS nb,
+             (SELECT count(*) FROM long x WHERE x.feature = l.feature AND x.period = l.period) AS np
+      FROM later l),
+gaps AS (
+  SELECT p.feature, p.period,
+         abs((SELECT count(*) FROM base b WHERE b.feature = p.feature AND b.value <= p.value) / n.nb
+             - (SELECT count(*) FROM long x WHERE x.feature = p.feature AND x.period = p.period
+                AND x.value <= p.value) / n.np) AS d
+  FROM pts p JOIN n USING (feature, period))
+SELECT g.feature, g.period, n.nb AS n_baseline, n.np AS n_period, max(d) AS ks_stat
+FROM gaps g JOIN n USING (feature, period) GROUP BY g.feature, g.period, n.nb, n.np""")
+
+DRIFT_PSI_SQL = _quarterly("""
+, edges AS (
+  SELECT feature, list_sort(list_distinct([quantile_cont(value, 0.1), quantile_cont(value, 0.2),
+         quantile_cont(value, 0.3), quantile_cont(value, 0.4), quantile_cont(value, 0.5),
+         quantile_cont(value, 0.6), quantile_cont(value, 0.7), quantile_cont(value, 0.8),
+         quantile_cont(value, 0.9)])) AS e
+  FROM long WHERE period = '2024Q1' GROUP BY feature),
+binned AS (
+  SELECT l.feature, l.period,
+         CASE WHEN value IS NULL THEN -1 ELSE len(list_filter(e, lambda x: x < value)) END AS bin
+  FROM long l JOIN edges USING (feature)),
+shares AS (
+  SELECT feature, period, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature, period) AS p
+  FROM binned GROUP BY feature, period, bin),
+periods AS (SELECT feature, period, count(*) AS n FROM long WHERE period > '2024Q1' GROUP BY ALL),
+bins AS (SELECT DISTINCT feature, bin FROM shares)
+SELECT pe.feature, pe.period, pe.n AS n_period,
+       sum((greatest(coalesce(sp.p, 0), 1e-6) - greatest(coalesce(sb.p, 0), 1e-6))
+           * ln(greatest(coalesce(sp.p, 0), 1e-6) / greatest(coalesce(sb.p, 0), 1e-6))) AS psi
+FROM periods pe JOIN bins b ON b.feature = pe.feature
+LEFT JOIN shares sp ON sp.feature = pe.feature AND sp.period = pe.period AND sp.bin = b.bin
+LEFT JOIN shares sb ON sb.feature = pe.feature AND sb.period = '2024Q1' AND sb.bin = b.bin
+GROUP BY pe.feature, pe.period, pe.n""")
