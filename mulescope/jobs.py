@@ -426,3 +426,12 @@ def preprocess_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     from mulescope.plans.preprocess import preprocess_run as run
     return run(spark, raw_accounts(spark, tables_dir), raw_movements(spark, tables_dir),
                run_dir(spark, "preprocess"))
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter-by-quarter replay of scoring, drift checks and retraining over 2024-2025."""
+    import datetime as dt
+    from mulescope.plans.backtest import walk_forward_backtest as backtest
+    return backtest(spark, materialize(clean_accounts(spark, tables_dir)),
+                    materialize(clean_transactions(spark, tables_dir)),
+                    latest_case_label(spark, tables_dir), dt.date(2024, 1, 1), dt.date(2025, 12, 31))
