@@ -94,3 +94,62 @@ def scale(df: DataFrame, columns=SCALE_COLUMNS, method: str = "zscore",
     else:
         raise ValueError(f"unknown scaling method {method!r}")
     return j.select(key, "feature", "value", scaled.cast("double").alias("scaled"))
+
+
+# Reference SQL (DuckDB dialect), over the raw tables as views.
+def _prepare_sqls() -> dict[str, str]:
+    from mulescope.operators.cleaning import CLEAN_ACCOUNTS_CTE
+    from mulescope.operators.labels import LATEST_CASE_LABEL_CTE
+    from mulescope.operators.ledger import ACCOUNT_MASTER_SQL
+    out = {}
+    med = ", ".join(f"quantile_cont({c}, 0.5) FILTER (WHERE is_train) AS f_{c}" for c in IMPUTE_MEDIAN)
+    mode = ", ".join(
+        f"(SELECT {c} FROM fit WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS f_{c}"
+        for c in IMPUTE_MODE)
+    filled = ", ".join(f"coalesce({c}::DOUBLE, f_{c}) AS {c}" for c in IMPUTE_MEDIAN)
+    filled_m = ", ".join(f"coalesce({c}, f_{c}) AS {c}" for c in IMPUTE_MODE)
+    flags = ", ".join(f"{c} IS NULL AS {c}_missing" for c in IMPUTE_MEDIAN + IMPUTE_MODE)
+    out["impute_features"] = f"""WITH master AS ({ACCOUNT_MASTER_SQL}),
+{LATEST_CASE_LABEL_CTE},
+ranked AS (
+  SELECT cuenta, row_number() OVER (PARTITION BY label ORDER BY md5('42:' || cuenta), cuenta) - 1 AS i,
+         count(*) OVER (PARTITION BY label) AS n
+  FROM latest_case_label),
+split AS (SELECT cuenta, CASE WHEN i < floor(0.6 * n) THEN 'train' WHEN i < floor(0.8 * n)
+          THEN 'validation' ELSE 'test' END AS split FROM ranked),
+tagged AS (SELECT m.*, s.split = 'train' AND s.split IS NOT NULL AS is_train
+           FROM master m LEFT JOIN split s ON s.cuenta = m.cuenta),
+fit AS (SELECT * FROM tagged WHERE is_train),
+fills AS (SELECT {med}, {mode} FROM tagged)
+SELECT cuenta, {filled}, {filled_m}, {flags} FROM tagged, fills"""
+    unions = " UNION ALL ".join(f"SELECT cuenta, '{c}' AS feature, {c} AS value FROM clean_accounts"
+                                for c in ENCODE_COLUMNS)
+    out["encode_categoricals"] = f"""WITH {CLEAN_ACCOUNTS_CTE},
+long AS ({unions}),
+levels AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, value) - 1 AS code
+           FROM long WHERE value IS NOT NULL GROUP BY feature, value),
+n AS (SELECT feature, count(*) AS n_levels FROM levels GROUP BY feature)
+SELECT l.cuenta, l.feature, l.value, coalesce(v.code, coalesce(n.n_levels, 0))::INT AS code,
+       coalesce(n.n_levels, 0)::INT AS n_levels
+FROM long l LEFT JOIN levels v ON v.feature = l.feature AND v.value = l.value
+LEFT JOIN n ON n.feature = l.feature"""
+    sunions = " UNION ALL ".join(f"SELECT cuenta, '{c}' AS feature, {c}::DOUBLE AS value FROM master"
+                                 for c in SCALE_COLUMNS)
+    base = f"""WITH master AS ({ACCOUNT_MASTER_SQL}),
+long AS ({sunions}),
+st AS (SELECT feature, avg(value) AS mu, stddev_samp(value) AS sd, min(value) AS lo, max(value) AS hi
+       FROM long GROUP BY feature)"""
+    out["scale_zscore"] = base + """
+SELECT cuenta, feature, value, CASE WHEN value IS NULL THEN NULL WHEN sd IS NULL OR sd = 0 THEN 0.0
+       ELSE (value - mu) / sd END AS scaled FROM long JOIN st USING (feature)"""
+    out["scale_minmax"] = base + """
+SELECT cuenta, feature, value, CASE WHEN value IS NULL THEN NULL WHEN hi = lo THEN 0.5
+       ELSE (value - lo) / (hi - lo) END AS scaled FROM long JOIN st USING (feature)"""
+    return out
+
+
+PREPARE_SQL = _prepare_sqls()
+IMPUTE_FEATURES_SQL = PREPARE_SQL["impute_features"]
+ENCODE_CATEGORICALS_SQL = PREPARE_SQL["encode_categoricals"]
+SCALE_ZSCORE_SQL = PREPARE_SQL["scale_zscore"]
+SCALE_MINMAX_SQL = PREPARE_SQL["scale_minmax"]
