@@ -217,3 +217,29 @@ FROM periods pe JOIN bins b ON b.feature = pe.feature
 LEFT JOIN shares sp ON sp.feature = pe.feature AND sp.period = pe.period AND sp.bin = b.bin
 LEFT JOIN shares sb ON sb.feature = pe.feature AND sb.period = '2024Q1' AND sb.bin = b.bin
 GROUP BY pe.feature, pe.period, pe.n""")
+
+SCORE_DRIFT_PSI_SQL = """
+WITH s AS (SELECT DISTINCT * FROM risk_scores),
+r AS (SELECT model_version, strftime(scored_at, '%Y-%m') AS month, score FROM s),
+base AS (SELECT model_version, min(month) AS bm FROM r GROUP BY model_version),
+edges AS (
+  SELECT r.model_version, list_sort(list_distinct([quantile_cont(score, 0.1), quantile_cont(score, 0.2),
+         quantile_cont(score, 0.3), quantile_cont(score, 0.4), quantile_cont(score, 0.5),
+         quantile_cont(score, 0.6), quantile_cont(score, 0.7), quantile_cont(score, 0.8),
+         quantile_cont(score, 0.9)])) AS e
+  FROM r JOIN base b ON b.model_version = r.model_version AND r.month = b.bm GROUP BY r.model_version),
+binned AS (SELECT r.model_version, r.month,
+                  CASE WHEN score IS NULL THEN -1 ELSE len(list_filter(e, lambda x: x < score)) END AS bin
+           FROM r JOIN edges USING (model_version)),
+shares AS (SELECT model_version, month, bin,
+                  count(*) / sum(count(*)) OVER (PARTITION BY model_version, month) AS p
+           FROM binned GROUP BY model_version, month, bin),
+runs AS (SELECT model_version, month, count(*) AS n, count(*) - count(score) AS n_null FROM r GROUP BY ALL),
+bins AS (SELECT DISTINCT model_version, bin FROM shares)
+SELECT ru.model_version, ru.month, ru.n AS n_scores, ru.n_null,
+       sum((greatest(coalesce(sp.p, 0), 1e-6) - greatest(coalesce(sb.p, 0), 1e-6))
+           * ln(greatest(coalesce(sp.p, 0), 1e-6) / greatest(coalesce(sb.p, 0), 1e-6))) AS psi
+FROM runs ru JOIN base b USING (model_version) JOIN bins bi ON bi.model_version = ru.model_version
+LEFT JOIN shares sp ON sp.model_version = ru.model_version AND sp.month = ru.month AND sp.bin = bi.bin
+LEFT JOIN shares sb ON sb.model_version = ru.model_version AND sb.month = b.bm AND sb.bin = bi.bin
+GROUP BY ru.model_version, ru.month, ru.n, ru.n_null"""

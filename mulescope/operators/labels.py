@@ -163,3 +163,59 @@ score_asof_case AS (
       ON s2.cuenta = l2.cuenta AND s2.scored_at <= l2.opened_at) s
   ON s.cuenta = l.cuenta AND s.rn = 1)"""
 SCORE_ASOF_CASE_SQL = f"WITH {SCORE_ASOF_CASE_CTE}\nSELECT * FROM score_asof_case"
+
+
+def _more_label_sqls() -> dict[str, str]:
+    from mulescope.operators.cleaning import CLEAN_ACCOUNTS_CTE
+    out = {}
+    out["split_by_time"] = f"""WITH {LATEST_CASE_LABEL_CTE}
+SELECT cuenta, label, decided_at,
+       CASE WHEN decided_at < TIMESTAMP '2025-01-01' THEN 'train'
+            WHEN decided_at < TIMESTAMP '2025-07-01' THEN 'validation' ELSE 'test' END AS split
+FROM latest_case_label"""
+    out["class_balance"] = f"""WITH {LATEST_CASE_LABEL_CTE}, {CLEAN_ACCOUNTS_CTE},
+j AS (SELECT l.label, a.pais_residencia_ok FROM latest_case_label l JOIN clean_accounts a USING (cuenta))
+SELECT 'all' AS level, NULL::VARCHAR AS segment, label, count(*) AS n_accounts,
+       count(*) / sum(count(*)) OVER () AS share FROM j GROUP BY label
+UNION ALL
+SELECT 'residence', pais_residencia_ok, label, count(*),
+       count(*) / sum(count(*)) OVER (PARTITION BY pais_residencia_ok) FROM j
+GROUP BY pais_residencia_ok, label"""
+    out["segment_cube"] = f"""WITH {LATEST_CASE_LABEL_CTE}, {CLEAN_ACCOUNTS_CTE},
+j AS (SELECT a.tipo_de_persona_titular,
+             CASE WHEN age_years IS NULL THEN NULL WHEN floor(age_years) >= 65 THEN '65+'
+                  WHEN floor(age_years) >= 55 THEN '55-64' WHEN floor(age_years) >= 45 THEN '45-54'
+                  WHEN floor(age_years) >= 35 THEN '35-44' WHEN floor(age_years) >= 25 THEN '25-34'
+                  ELSE '14-24' END AS age_band, l.label
+      FROM clean_accounts a LEFT JOIN latest_case_label l USING (cuenta))
+SELECT tipo_de_persona_titular, age_band,
+       grouping(tipo_de_persona_titular) = 1 AS all_holders, grouping(age_band) = 1 AS all_ages,
+       count(*) AS n_accounts, count(label) AS n_labeled, count(*) FILTER (WHERE label = 1) AS n_mules,
+       count(*) FILTER (WHERE label = 1) / nullif(count(label), 0) AS mule_rate
+FROM j GROUP BY CUBE (tipo_de_persona_titular, age_band)"""
+    out["device_sharing_groups"] = f"""WITH {LATEST_CASE_LABEL_CTE}, {CLEAN_ACCOUNTS_CTE}
+SELECT device_name, device_brand, device_model, count(*) AS n_accounts, count(l.label) AS n_labeled,
+       count(*) FILTER (WHERE l.label = 1) AS n_mules, list_sort(list(a.cuenta)) AS accounts
+FROM clean_accounts a LEFT JOIN latest_case_label l USING (cuenta)
+WHERE device_name IS NOT NULL AND device_brand IS NOT NULL AND device_model IS NOT NULL
+GROUP BY device_name, device_brand, device_model HAVING count(*) >= 2"""
+    out["legacy_score_evaluation"] = f"""WITH {LATEST_CASE_LABEL_CTE},
+s AS (SELECT DISTINCT * FROM risk_scores WHERE score IS NOT NULL),
+r AS (SELECT s.model_version, strftime(s.scored_at, '%Y-%m') AS month, s.cuenta, s.score, l.label
+      FROM s JOIN latest_case_label l ON l.cuenta = s.cuenta AND l.decided_at > s.scored_at)
+SELECT model_version, month, count(*) AS n, count(*) FILTER (WHERE label = 1) AS n_pos,
+       CASE WHEN count(*) FILTER (WHERE label = 1) > 0 AND count(*) FILTER (WHERE label <> 1) > 0 THEN
+         (SELECT sum(CASE WHEN p.score > q.score THEN 1.0 WHEN p.score = q.score THEN 0.5 ELSE 0 END)
+          FROM r p JOIN r q ON p.model_version = q.model_version AND p.month = q.month
+          WHERE p.label = 1 AND q.label <> 1 AND p.model_version = g.model_version AND p.month = g.month)
+         / (count(*) FILTER (WHERE label = 1) * count(*) FILTER (WHERE label <> 1)) END AS roc_auc
+FROM r g GROUP BY model_version, month"""
+    return out
+
+
+MORE_LABEL_SQL = _more_label_sqls()
+SPLIT_BY_TIME_SQL = MORE_LABEL_SQL["split_by_time"]
+CLASS_BALANCE_SQL = MORE_LABEL_SQL["class_balance"]
+SEGMENT_CUBE_SQL = MORE_LABEL_SQL["segment_cube"]
+DEVICE_SHARING_GROUPS_SQL = MORE_LABEL_SQL["device_sharing_groups"]
+LEGACY_SCORE_EVALUATION_SQL = MORE_LABEL_SQL["legacy_score_evaluation"]
