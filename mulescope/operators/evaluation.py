@@ -50,9 +50,13 @@ def auc_metrics(df: DataFrame, score: str = "score", label: str = "label",
     """
     part = list(partition_by)
     cum = score_counts(df, score, label, part)
-    totals = cum.groupBy(*part).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    terms = cum.join(totals, part, "inner") if part else \
-        cum.withColumn("_k", F.lit(0)).join(totals.withColumn("_k", F.lit(0)), "_k")
+    if part:
+        totals = cum.groupBy(*part).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+        terms = cum.join(F.broadcast(totals), part, "inner")
+    else:
+        # Two scalars: attach them as literals.
+        t = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
+        terms = cum.withColumns({"P": F.lit(t["P"] or 0), "N": F.lit(t["N"] or 0)})
     terms = terms.select(
         *part, "P", "N",
         (F.col("pos") * (F.col("N") - F.col("neg_cum") + 0.5 * F.col("neg"))).alias("_roc"),
@@ -68,19 +72,19 @@ def auc_metrics(df: DataFrame, score: str = "score", label: str = "label",
 
 def empty_safe_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """:func:`auc_metrics` that still returns one row (n = 0) for an empty input."""
-    base = df.agg(F.count(F.lit(1)).alias("_rows")).select(F.lit(0).alias("_k"))
-    m = auc_metrics(df, score, label).withColumn("_k", F.lit(0))
-    return (base.join(m, "_k", "left")
-                .select(F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-                        F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
-                        "roc_auc", "pr_auc"))
+    m = auc_metrics(df, score, label)
+    empty = df.sparkSession.createDataFrame([(0, 0, None, None)],
+                                            "n bigint, n_pos bigint, roc_auc double, pr_auc double")
+    # auc_metrics gives one row, or none for an empty input: keep the first of the two.
+    return (m.withColumn("_o", F.lit(0)).unionByName(empty.withColumn("_o", F.lit(1)))
+             .orderBy("_o").limit(1).drop("_o"))
 
 
 def pr_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Alerts, TP, FP, precision and recall at every distinct score as the threshold."""
     cum = score_counts(df, score, label)
-    total_pos = cum.agg(F.sum("pos").alias("P")).withColumn("_k", F.lit(0))
-    return (cum.withColumn("_k", F.lit(0)).join(F.broadcast(total_pos), "_k")
+    total_pos = cum.agg(F.sum("pos")).first()[0] or 0
+    return (cum.withColumn("P", F.lit(total_pos))
                .select(F.col("t").cast("double").alias("threshold"),
                        (F.col("pos_cum") + F.col("neg_cum")).cast("long").alias("n_alerts"),
                        F.col("pos_cum").cast("long").alias("tp"),
@@ -95,8 +99,8 @@ def lift_table(df: DataFrame, score: str = "score", label: str = "label", key: s
     rows = df.where(F.col(score).isNotNull()).select(
         key, score, (F.col(label) == 1).cast("long").alias("_pos"), F.lit(1).alias("_one"))
     pos = running_totals(rows, [(score, False), (key, True)], ["_one"])
-    n = rows.agg(F.count(F.lit(1)).alias("_n"), F.sum("_pos").alias("_P")).withColumn("_k", F.lit(0))
-    pos = pos.withColumn("_k", F.lit(0)).join(F.broadcast(n), "_k")
+    t = rows.agg(F.count(F.lit(1)).alias("_n"), F.sum("_pos").alias("_P")).first()
+    pos = pos.withColumns({"_n": F.lit(t["_n"]), "_P": F.lit(t["_P"] or 0)})
     decile = (F.floor(F.lit(bins) * (F.col("_one_cum") - 1) / F.col("_n")) + 1).cast("int")
     per = (pos.groupBy(decile.alias("decile"))
               .agg(F.count(F.lit(1)).alias("n"), F.sum("_pos").alias("n_pos"),
@@ -119,9 +123,11 @@ def capacity_threshold(current: DataFrame, capacity: int = 200, score: str = "sc
         F.count(F.lit(1)).alias("c"))
     cum = running_totals(counts, [("t", False)], ["c"])
     best = (cum.where(F.col("c_cum") <= capacity)
-               .agg(F.min_by("t", "t").alias("threshold"), F.min_by("c_cum", "t").alias("n_alerts")))
-    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n_scored"))
-    return (total.withColumn("_k", F.lit(0)).join(best.withColumn("_k", F.lit(0)), "_k")
+               .agg(F.min_by("t", "t").alias("threshold"), F.min_by("c_cum", "t").alias("n_alerts"),
+                    F.lit(1).alias("_k")))
+    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n_scored"), F.lit(1).alias("_k"))
+    # Two one-row aggregates side by side (global aggregates always give one row).
+    return (total.join(best, "_k")
                  .select(F.lit(capacity).cast("long").alias("capacity"),
                          F.col("n_scored").cast("long"), F.col("threshold").cast("double"),
                          F.coalesce("n_alerts", F.lit(0)).cast("long").alias("n_alerts")))

@@ -45,11 +45,15 @@ def running_totals(df: DataFrame, order: list[tuple[str, bool]], sums: list[str]
     first, first_asc = order[0]
     if bucket_col is None:
         probs = [i / buckets for i in range(1, buckets)]
-        bounds = (df.groupBy(*part)
-                    .agg(F.percentile_approx(F.col(first).cast("double"), probs, 1000)
-                         .alias("_bounds")))
-        # One row per group: small, so broadcast it.
-        df = df.join(F.broadcast(bounds), on=part, how="inner")
+        sketch = F.percentile_approx(F.col(first).cast("double"), probs, 1000)
+        if grouped:
+            bounds = df.groupBy(*part).agg(sketch.alias("_bounds"))
+            # One row per group: small, so broadcast it.
+            df = df.join(F.broadcast(bounds), on=part, how="inner")
+        else:
+            edges = df.agg(sketch).first()[0] or []
+            df = df.withColumn("_bounds", F.array(*[F.lit(float(e)) for e in edges])
+                               .cast("array<double>"))
         v = F.col(first).cast("double")
         if first_asc:
             bucket = F.size(F.filter("_bounds", lambda b: b < v))

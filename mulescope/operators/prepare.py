@@ -28,11 +28,6 @@ def long_table(df: DataFrame, columns, key: str = "cuenta", as_double: bool = Tr
     ])).alias("fv")).select(key, "fv.feature", "fv.value")
 
 
-def _constant_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Attach a one-row table of fitted statistics to every row."""
-    return left.withColumn("_k", F.lit(0)).join(F.broadcast(right.withColumn("_k", F.lit(0))), "_k").drop("_k")
-
-
 def fit_imputer(fit_rows: DataFrame, median_cols=IMPUTE_MEDIAN, mode_cols=IMPUTE_MODE) -> DataFrame:
     """One row of fill values: exact medians (mean of the two middle values when even)
     and modes (most frequent non-null value, ties to the smallest)."""
@@ -44,14 +39,18 @@ def fit_imputer(fit_rows: DataFrame, median_cols=IMPUTE_MEDIAN, mode_cols=IMPUTE
     mode_row = modes.groupBy().pivot("feature", list(mode_cols)).agg(F.first("m.value"))
     med_row = med_row.select(*[F.col(c).alias(f"_fill_{c}") for c in median_cols])
     mode_row = mode_row.select(*[F.col(c).alias(f"_fill_{c}") for c in mode_cols])
-    return _constant_join(med_row, mode_row)
+    return med_row.withColumn("_k", F.lit(1)).join(mode_row.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
 
 def impute(df: DataFrame, fills: DataFrame, median_cols=IMPUTE_MEDIAN, mode_cols=IMPUTE_MODE,
            key: str = "cuenta") -> DataFrame:
-    """Replace nulls with the fitted values and flag them in ``<column>_missing``."""
+    """Replace nulls with the fitted values and flag them in ``<column>_missing``.
+
+    The fitted values are one small row; they are attached as literals."""
     cols = list(median_cols) + list(mode_cols)
-    joined = _constant_join(df, fills)
+    row = fills.first()
+    joined = df.withColumns({f"_fill_{c}": F.lit(row[f"_fill_{c}"]).cast("double") for c in median_cols})
+    joined = joined.withColumns({f"_fill_{c}": F.lit(row[f"_fill_{c}"]).cast("string") for c in mode_cols})
     filled = [F.coalesce(F.col(c).cast("double"), F.col(f"_fill_{c}")).alias(c) for c in median_cols]
     filled += [F.coalesce(F.col(c), F.col(f"_fill_{c}")).alias(c) for c in mode_cols]
     flags = [F.col(c).isNull().alias(f"{c}_missing") for c in cols]
