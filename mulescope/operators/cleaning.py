@@ -190,7 +190,7 @@ def clean_transactions(raw: DataFrame, known_keys: DataFrame | None = None) -> D
     return drop_incomplete(known_account_rows(typed_transactions(raw), known_keys))
 
 
-# Reference SQL (DuckDB dialect) stating what the cleaners return, over the raw tables
+# Expected-result SQL (DuckDB dialect) stating what the cleaners return, over the raw tables
 # registered as views named ``account_snapshot`` and ``movements``. Tests compare the
 # Spark operators with it.
 

@@ -164,7 +164,7 @@ def score_drift_psi(scores: DataFrame, bins: int = 10) -> DataFrame:
                        F.col("n_null").cast("long"), "psi"))
 
 
-# Reference SQL (DuckDB dialect), brute force over the raw tables as views.
+# Expected-result SQL (DuckDB dialect), brute force over the raw tables as views.
 def _quarterly(body: str) -> str:
     from mulescope.operators.cleaning import CLEAN_TRANSACTIONS_CTE
     return f"""WITH {CLEAN_TRANSACTIONS_CTE},

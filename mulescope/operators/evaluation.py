@@ -147,7 +147,7 @@ def review_queue(current: DataFrame, capacity: int = 200, score: str = "score",
     return top.select(F.row_number().over(w).alias("rank"), key, score, *extra)
 
 
-# Reference SQL (DuckDB dialect): brute-force definitions over the labeled legacy scores.
+# Expected-result SQL (DuckDB dialect): brute-force definitions over the labeled legacy scores.
 def _on_scored(body: str) -> str:
     from mulescope.operators.labels import SCORE_ASOF_CASE_CTE
     return (f"WITH {SCORE_ASOF_CASE_CTE},\n"

@@ -236,7 +236,7 @@ def device_sharing_groups(accounts: DataFrame, labels: DataFrame) -> DataFrame:
                         F.col("n_mules").cast("long"), "accounts"))
 
 
-# Reference SQL (DuckDB dialect), brute force over the raw tables as views.
+# Expected-result SQL (DuckDB dialect), brute force over the raw tables as views.
 def _with_ledger(body: str, accounts: bool = False) -> str:
     from mulescope.operators.cleaning import CLEAN_ACCOUNTS_CTE, CLEAN_TRANSACTIONS_CTE
     ctes = [CLEAN_TRANSACTIONS_CTE] + ([CLEAN_ACCOUNTS_CTE] if accounts else [])

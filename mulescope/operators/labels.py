@@ -124,7 +124,7 @@ def class_balance(labels: DataFrame, accounts: DataFrame, segment: str = "pais_r
     return a.unionByName(s)
 
 
-# Reference SQL (DuckDB dialect) over ``case_outcomes`` and ``risk_scores`` views.
+# Expected-result SQL (DuckDB dialect) over ``case_outcomes`` and ``risk_scores`` views.
 LATEST_CASE_LABEL_CTE = """
 latest_case_label AS (
   SELECT cuenta, label, case_id, opened_at, decided_at, n_cases FROM (

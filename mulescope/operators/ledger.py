@@ -91,8 +91,8 @@ def monthly_account_flows(tx: DataFrame) -> DataFrame:
               .withColumn("net_flow", F.col("total_credit") + F.col("total_debit")))
 
 
-# Reference SQL (DuckDB dialect) for the aggregates and the master table, over the raw
-# tables as views; built on the cleaners' reference SQL.
+# Expected-result SQL (DuckDB dialect) for the aggregates and the master table, over the raw
+# tables as views; built on the cleaners' SQL.
 def _aggregates_sql_body() -> str:
     cats = ",\n       ".join(f"count(*) FILTER (WHERE tx_category = '{c}')::BIGINT AS n_tx_{c}"
                             for c in CATEGORIES)

@@ -95,7 +95,7 @@ def scale(df: DataFrame, columns=SCALE_COLUMNS, method: str = "zscore",
     return j.select(key, "feature", "value", scaled.cast("double").alias("scaled"))
 
 
-# Reference SQL (DuckDB dialect), over the raw tables as views.
+# Expected-result SQL (DuckDB dialect), over the raw tables as views.
 def _prepare_sqls() -> dict[str, str]:
     from mulescope.operators.cleaning import CLEAN_ACCOUNTS_CTE
     from mulescope.operators.labels import LATEST_CASE_LABEL_CTE

@@ -117,7 +117,7 @@ def distribution_by_period(tx: DataFrame) -> DataFrame:
                          (F.col("n") / F.sum("n").over(w)).alias("share"))
 
 
-# Reference SQL (DuckDB dialect), over the raw tables as views.
+# Expected-result SQL (DuckDB dialect), over the raw tables as views.
 def _with_ledger(body: str, extra_ctes: str = "") -> str:
     from mulescope.operators.cleaning import CLEAN_TRANSACTIONS_CTE
     return f"WITH {CLEAN_TRANSACTIONS_CTE}{extra_ctes}\n{body}"
