@@ -64,8 +64,8 @@ def auc_metrics(df: DataFrame, score: str = "score", label: str = "label",
     agg = terms.groupBy(*part).agg(F.first("P").alias("P"), F.first("N").alias("N"),
                                    F.sum("_roc").alias("_roc"), F.sum("_ap").alias("_ap"))
     both = (F.col("P") > 0) & (F.col("N") > 0)
-    return agg.select(*part, (F.col("P") + F.col("N")).cast("long").alias("n"),
-                      F.col("P").cast("long").alias("n_pos"),
+    return agg.select(*part, F.coalesce(F.col("P") + F.col("N"), F.lit(0)).cast("long").alias("n"),
+                      F.coalesce(F.col("P"), F.lit(0)).cast("long").alias("n_pos"),
                       F.when(both, F.col("_roc") / (F.col("P") * F.col("N"))).alias("roc_auc"),
                       F.when(both, F.col("_ap") / F.col("P")).alias("pr_auc"))
 

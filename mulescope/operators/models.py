@@ -127,7 +127,8 @@ def fit(training: DataFrame, kind: str, params: dict | None = None,
 def score(model: PipelineModel, df: DataFrame, numeric: list[str]) -> DataFrame:
     """Add ``score``: the model probability of label 1."""
     out = model.transform(as_model_input(df, numeric))
-    return out.withColumn("score", vector_to_array("probability")[1])
+    # A model fitted on negatives only has a one-class probability vector: P(1) = 0.
+    return out.withColumn("score", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)))
 
 
 def split_metrics(scored: DataFrame, splits=SPLITS) -> DataFrame:
