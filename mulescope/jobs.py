@@ -212,6 +212,11 @@ def burstiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.burstiness(clean_transactions(spark, tables_dir))
 
 
+def rapid_pass_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account-days where credits of 1000 or more leave again (80 percent) within 3 days."""
+    return features.rapid_pass_through(clean_transactions(spark, tables_dir))
+
+
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One leakage-free model feature row per account."""
     return features.feature_table(clean_accounts(spark, tables_dir),

@@ -305,3 +305,36 @@ SELECT a.cuenta,
   d.n AS n_accounts_same_device
 FROM clean_accounts a LEFT JOIN dev d
   ON d.device_brand = a.device_brand AND d.device_model = a.device_model""", accounts=True)
+
+
+def rapid_pass_through(tx: DataFrame, days: int = 3, min_credit: float = 1000.0,
+                       min_ratio: float = 0.8, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Account-days where money passes straight through: over the trailing ``days`` days
+    (same-day rows included) credits reach ``min_credit`` and debits take out at least
+    ``min_ratio`` of them, the typical footprint of a mule account.
+
+    Windows run over per-(account, day) totals (bounded by active days per account).
+    """
+    daily = daily_totals(ledger_up_to(tx, as_of))
+    w = (Window.partitionBy("cuenta").orderBy(F.unix_date("fecoper")).rangeBetween(1 - days, 0))
+    rolled = daily.select("cuenta", F.col("fecoper").alias("day"),
+                          F.sum("_cr").over(w).alias("credit_window"),
+                          (-F.sum("_db").over(w)).alias("debit_window"),
+                          F.sum("_n").over(w).cast("long").alias("n_window"))
+    ratio = F.col("debit_window") / F.col("credit_window")
+    return (rolled.where((F.col("credit_window") >= min_credit) & (ratio >= min_ratio))
+                  .select("cuenta", "day", "credit_window", "debit_window", "n_window",
+                          ratio.alias("out_in_ratio")))
+
+
+RAPID_PASS_THROUGH_SQL = _with_ledger("""
+, daily AS (SELECT cuenta, fecoper AS day, count(*) AS n,
+                   coalesce(sum(signed_amount) FILTER (WHERE signed_amount > 0), 0) AS cr,
+                   coalesce(sum(signed_amount) FILTER (WHERE signed_amount < 0), 0) AS db
+            FROM upto GROUP BY cuenta, fecoper),
+rolled AS (SELECT a.cuenta, a.day, sum(b.cr) AS credit_window, -sum(b.db) AS debit_window,
+                  sum(b.n) AS n_window
+           FROM daily a JOIN daily b ON b.cuenta = a.cuenta AND b.day <= a.day AND b.day > a.day - 3
+           GROUP BY a.cuenta, a.day)
+SELECT cuenta, day, credit_window, debit_window, n_window, debit_window / credit_window AS out_in_ratio
+FROM rolled WHERE credit_window >= 1000 AND debit_window / credit_window >= 0.8""")

@@ -11,6 +11,7 @@ CASES = [
     ("burstiness", features.BURSTINESS_SQL),
     ("rolling_features", features.ROLLING_FEATURES_SQL),
     ("account_features", features.ACCOUNT_FEATURES_SQL),
+    ("rapid_pass_through", features.RAPID_PASS_THROUGH_SQL),
 ]
 
 
