@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mulescope.functions.parse import quarter_label
 from mulescope.functions.stats import chi2_pvalue, kolmogorov_pvalue
 from mulescope.operators.ordered import exact_quantiles, running_totals
-from mulescope.session import materialize
+from mulescope.session import materialize, ship_package
 
 
 def numeric_drift_features() -> dict:
@@ -101,6 +101,7 @@ def chi2_by_period(tx: DataFrame, period, baseline: str,
                    features=CATEGORICAL_DRIFT_FEATURES) -> DataFrame:
     """Pearson chi-square of the 2 x k table (baseline vs period counts over the k
     categories seen in either), no continuity correction, ``k - 1`` degrees."""
+    ship_package(tx.sparkSession)
     long = tx.select(period.alias("period"), F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"),
                  F.coalesce(F.col(f).cast("string"), F.lit(NULL_CATEGORY)).alias("cat"))
