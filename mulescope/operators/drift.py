@@ -244,3 +244,29 @@ FROM runs ru JOIN base b USING (model_version) JOIN bins bi ON bi.model_version
 LEFT JOIN shares sp ON sp.model_version = ru.model_version AND sp.month = ru.month AND sp.bin = bi.bin
 LEFT JOIN shares sb ON sb.model_version = ru.model_version AND sb.month = b.bm AND sb.bin = bi.bin
 GROUP BY ru.model_version, ru.month, ru.n, ru.n_null"""
+
+# The chi-square statistic and degrees of freedom (DuckDB has no chi-square tail, so the
+# p-value is left out).
+DRIFT_CHI2_STATISTIC_SQL = """WITH {ledger},
+long AS (
+  SELECT 'tx_category' AS feature, year(fecoper) || 'Q' || quarter(fecoper) AS period,
+         coalesce(tx_category, '<null>') AS cat FROM clean_transactions
+  UNION ALL
+  SELECT 'tipprod', year(fecoper) || 'Q' || quarter(fecoper), coalesce(tipprod, '<null>')
+  FROM clean_transactions),
+c AS (SELECT feature, period, cat, count(*) AS n FROM long GROUP BY ALL),
+later AS (SELECT DISTINCT feature, period FROM c WHERE period > '2024Q1'),
+cells AS (
+  SELECT l.feature, l.period, k.cat,
+         coalesce((SELECT n FROM c WHERE c.feature = l.feature AND c.period = '2024Q1' AND c.cat = k.cat), 0) AS b,
+         coalesce((SELECT n FROM c WHERE c.feature = l.feature AND c.period = l.period AND c.cat = k.cat), 0) AS o
+  FROM later l JOIN (SELECT DISTINCT feature, period, cat FROM c) k
+    ON k.feature = l.feature AND (k.period = l.period OR k.period = '2024Q1')
+  GROUP BY ALL),
+tot AS (SELECT feature, period, sum(b) AS rb, sum(o) AS ro, count(*) AS k FROM cells GROUP BY ALL)
+SELECT feature, period,
+       sum(CASE WHEN rb * (b + o) > 0 THEN power(b - rb * (b + o) / (rb + ro), 2) / (rb * (b + o) / (rb + ro)) ELSE 0 END
+         + CASE WHEN ro * (b + o) > 0 THEN power(o - ro * (b + o) / (rb + ro), 2) / (ro * (b + o) / (rb + ro)) ELSE 0 END)
+         AS chi2,
+       any_value(k) - 1 AS dof
+FROM cells JOIN tot USING (feature, period) GROUP BY feature, period"""

@@ -47,3 +47,13 @@ def test_chi2_tail_known_values():
     assert _gamma_q(1 / 2, 3.841458820694124 / 2) == pytest.approx(0.05, abs=1e-9)
     assert _gamma_q(10 / 2, 18.307038053275146 / 2) == pytest.approx(0.05, abs=1e-9)
     assert _gamma_q(2 / 2, 2 / 2) == pytest.approx(math.exp(-1), abs=1e-12)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_chi2_statistic_matches_sql(spark, sf001, odd_dir, which):
+    from mulescope.operators.cleaning import CLEAN_TRANSACTIONS_CTE
+    d = sf001 if which == "sf" else odd_dir
+    sql = drift.DRIFT_CHI2_STATISTIC_SQL.replace("{ledger}", CLEAN_TRANSACTIONS_CTE)
+    got = jobs.drift_chi2(spark, d)
+    assert_matches_sql(got.drop("p_value"), sql, d, rel=1e-9)
+    assert got.where("dof > 0 AND (p_value < 0 OR p_value > 1 OR p_value IS NULL)").count() == 0
