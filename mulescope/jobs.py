@@ -418,7 +418,10 @@ def explained_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 200 accounts by model score with their three strongest risk reasons."""
     model, numeric, text, training, accounts, scores = _scored_logistic(spark, tables_dir)
     names = models.feature_names(model, training, numeric)
-    contrib = explain.explain_linear(model, numeric, names, training, accounts)
+    # Only the queued accounts need explaining: a distributed top-k, then their inputs.
+    queued = scores.orderBy(F.col("score").desc(), F.col("cuenta").asc()).limit(200).select("cuenta")
+    contrib = explain.explain_linear(model, numeric, names, training,
+                                     accounts.join(queued, "cuenta", "left_semi"))
     out = run_dir(spark, "explained_review_queue")
     explain.explained_review_queue(scores, contrib, 200).write.parquet(out)
     return spark.read.parquet(out)
