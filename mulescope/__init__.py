@@ -15,4 +15,12 @@ Layout:
 * ``jobs``       one function per named query, taking ``(spark, tables_dir)``
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers travel with their code, so that a cluster needs no
+# copy of this package on its nodes.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

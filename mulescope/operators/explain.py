@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mulescope.operators.models import as_model_input
-from mulescope.session import ship_package
 
 CONTRIBUTION_SCHEMA = ("cuenta string, feature string, value double, contribution double, "
                        "base_value double, margin double")
@@ -182,7 +181,6 @@ def expected_value(tree: dict) -> float:
 def explain_trees(spark: SparkSession, model: PipelineModel, model_path: str,
                   numeric: list[str], names: list[str], accounts: DataFrame) -> DataFrame:
     """Exact tree SHAP values of the ensemble's raw margin per account and input."""
-    ship_package(spark)
     trees, weights = read_tree_nodes(spark, model_path)
     base = float(sum(w * expected_value(t) for t, w in zip(trees, weights)))
     shared = spark.sparkContext.broadcast((trees, weights, list(names), base))

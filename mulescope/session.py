@@ -58,6 +58,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def store(df, name: str):
+    """Write ``df`` as Parquet into a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage like :func:`materialize`, in a compact columnar format that later
+    steps can read column by column.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
@@ -67,37 +78,3 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (``addPyFile``), once per
-    application, for stages that run Python code on executors.
-
-    The package is zipped into the shared folder; a cluster where the package is
-    installed on every node does not need this and a shared folder on a non-POSIX file
-    system is skipped.
-    """
-    import zipfile
-
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    base = shared_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        _SHIPPED.add(sc.applicationId)
-        return
-    folder = base[len("file:"):] if base.startswith("file:") else base
-    os.makedirs(folder, exist_ok=True)
-    root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(folder, f"mulescope-{uuid.uuid4().hex}.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for dirpath, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(dirpath, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(target)
-    _SHIPPED.add(sc.applicationId)
