@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mulescope.llm import decontaminate, mixing, near_dup, quality, token_records
+from mulescope.llm import (decontaminate, language_model, license_scan, line_dedup, mixing, near_dup, quality,
+                           token_records, top_k, url_filter)
 from mulescope.session import run_dir
 from mulescope.sources.tables import read_table
 
@@ -50,3 +52,35 @@ def token_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = token_records.write_token_records(documents(spark, tables_dir), run_dir(spark, "tokens"),
                                               tokenizer_json(), END_ID)
     return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses to line deduplication, and the digest of what is left."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    index = line_dedup.LineIndex(spark)
+    index.insert(docs)
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    whole = F.expr("transform(embedding, x -> floor(256D * x))").alias("vector")
+    vectors = read_table(spark, tables_dir, "embeddings").where(finite).select("vec_id", whole)
+    return top_k.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; a fifth of them is held out from training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 1).alias("held_out")
+    return language_model.score_texts(documents(spark, tables_dir).select("doc_id", "text", held_out))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to crawl each page's URL, by rule or by the words in it."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return license_scan.license_labels(documents(spark, tables_dir))
