@@ -80,54 +80,71 @@ def pieces(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for their own byte; all other bytes, in order, have the
+    characters from U+0100 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 class MemoEncoder:
     """Encodes texts with a byte-level BPE tokenizer; remembers the ids of words it has seen.
 
-    Texts are cut before every single space, where the tokenizer starts a new word anyway. The
-    ids equal those of encoding the whole text. Strings of special tokens are ordinary text.
+    Texts are cut before every single space, where the tokenizer starts a new word anyway, and
+    each new word goes to the tokenizer's model on its own. The ids equal those of encoding the
+    whole text. Strings of special tokens are ordinary text.
     """
 
+    # How byte-level BPE splits text before it merges bytes.
+    PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        size = self.tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.starts_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
+        self.model = self.tokenizer.model
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.parts, self.letters = regex.compile(self.PARTS).findall, byte_letters()
         self.memo: dict[str, bytes | None] = {}
+        self.part_memo: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         encode = self.tokenizer.encode_batch_fast
         return b"".join(np.array(encode([part], add_special_tokens=False)[0].ids, dtype=self.dtype).tobytes()
                         for part in pieces(text))
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words behind a space each, many in one call, and cut the ids at the word starts."""
-        for word in words:
-            if not word or word[0].isspace():
-                self.memo[word] = None  # the space before it belongs to a run of white space
-        words = [word for word in words if word not in self.memo]
-        for at in range(0, len(words), 4096):
-            part = words[at:at + 4096]
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids)
-            cuts = np.flatnonzero(self.starts_word[ids]).tolist() + [len(ids)]
-            data = ids.astype(self.dtype).tobytes()
-            width = self.dtype.itemsize
-            assert len(cuts) == len(part) + 1
-            self.memo.update((word, data[a * width:b * width]) for word, a, b in zip(part, cuts, cuts[1:]))
+    def _part(self, part: str) -> bytes:
+        ids = self.part_memo.get(part)
+        if ids is None:
+            spelled = part.encode().decode("latin-1").translate(self.letters)
+            ids = b"".join(token.id.to_bytes(self.dtype.itemsize, "little") for token in self.model.tokenize(spelled))
+            self.part_memo[part] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes | None:
+        """The ids of a word behind a space; None if that space belongs to a run of white space."""
+        if not word or word[0].isspace():
+            return None
+        return b"".join(map(self._part, self.parts(" " + word)))
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian integers of ``dtype``."""
         first, *words = text.split(" ")
-        new = set(words) - self.memo.keys()
-        if len(self.memo) + len(new) > MEMO_UNITS:
+        if len(self.memo) > MEMO_UNITS:
             self.memo.clear()
-            new = set(words)
-        self._learn(list(new))
+            self.part_memo.clear()
+        for word in set(words):
+            if word not in self.memo:
+                self.memo[word] = self._word(word)
         ids = [self.memo[word] for word in words]
-        return self._whole(text) if None in ids else self._whole(first) + b"".join(ids)
+        return self._whole(text) if None in ids else b"".join(map(self._part, self.parts(first))) + b"".join(ids)
 
 
 def _framed(tokenizer_json: str, end_id: int):
