@@ -59,7 +59,12 @@ class Vocabulary:
     """Counts of the most frequent tokens, and sums over all: ``n`` tokens, ``size`` different ones."""
 
     def __init__(self, counts: DataFrame):
-        top = counts.orderBy(F.desc("n"), "token").limit(KNOWN_WORDS).toPandas()
+        # How many words occur n times: few rows, as large counts are rare.
+        sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+        frequent = sizes["n"][sizes["words"].cumsum() <= KNOWN_WORDS]
+        least = int(frequent.min()) if len(frequent) else np.iinfo(np.int64).max
+        top = (counts.where(F.col("n") >= least).toPandas()
+               .sort_values(["n", "token"], ascending=[False, True], ignore_index=True))
         sums = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("size")).toPandas()
         self.n, self.size = int(sums["n"].sum()), int(sums["size"].sum())
         symbols = top.head(SYMBOL_WORDS)

@@ -169,6 +169,7 @@ def place_copies(planned: DataFrame, blocks: DataFrame, explode=F.explode_outer)
     copies = planned.withColumn("copy", explode(F.expr("if(copies > 0, sequence(1, copies), null)")))
     last = F.ceil(F.col("target") / F.col("block_words")) - 1
     block = F.least(F.floor(((F.col("copy") - 1) * F.col("source_size") + F.col("start")) / F.col("block_words")), last)
+    block = F.when(F.col("copy").isNotNull(), block)
     return copies.withColumn("block", block).join(blocks, ["source_no", "block"], "left")
 
 

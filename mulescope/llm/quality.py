@@ -52,16 +52,17 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_importance(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000) -> tuple[np.ndarray, float]:
     """Log ratio of both models for every n-gram bucket, and the mean log ratio that separates.
 
-    Fitted on at most ``labelled_rows`` rows of ``labels`` (doc_id, quality, toxic), chosen by
+    Fitted on about ``labelled_rows`` rows of ``labels`` (doc_id, quality, toxic), chosen by
     a hash of doc_id. Accepted are those of quality 1 that aren't toxic; rows with a null
     doc_id or quality are ignored. The separating value is the one that puts fewest of these
     documents on the wrong side. Without usable labels all ratios are 0 and it is minus
     infinity, so that nothing is rejected.
     """
-    sample = (labels.where("doc_id is not null and quality is not null")
-              .select("doc_id", F.expr("quality = 1 and coalesce(toxic, 0) = 0").alias("accepted"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "accepted").limit(labelled_rows))
-    # At most labelled_rows rows of two numbers are broadcast.
+    labels = labels.where("doc_id is not null and quality is not null")
+    share = min(1.0, labelled_rows / max(labels.count(), 1))
+    sample = (labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+              .select("doc_id", F.expr("quality = 1 and coalesce(toxic, 0) = 0").alias("accepted")))
+    # About labelled_rows rows of two values are broadcast.
     labelled = store(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled")
     counts = (labelled.select("text", "accepted")
               .mapInPandas(_counted, "bucket bigint, rejected bigint, accepted bigint")
