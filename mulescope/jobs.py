@@ -15,7 +15,7 @@ from mulescope.operators import (cleaning, drift, evaluation, explain, features,
                                  models, prepare, quality, reports)
 from mulescope.session import materialize, run_dir
 from mulescope.sources.tables import (ACCOUNT_SNAPSHOT, CASE_OUTCOMES, MOVEMENTS, RISK_SCORES,
-                                      read_table)
+                                      read_table, write_table)
 
 
 # Core preprocessing chain -------------------------------------------------------------
@@ -25,7 +25,7 @@ def raw_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, MOVEMENTS, spread=True)
+    return read_table(spark, tables_dir, MOVEMENTS)
 
 
 def clean_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,9 +81,11 @@ def validate_movement_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw movement lines the cleaning drops, with the reason."""
-    return quality.quarantine_movements(raw_movements(spark, tables_dir),
-                                        known_keys(spark, tables_dir))
+    """Raw movement lines the cleaning drops, with the reason, written next to the cleaned ledger."""
+    out = run_dir(spark, "ledger")
+    write_table(clean_transactions(spark, tables_dir), f"{out}/transactions")
+    quarantine = quality.quarantine_movements(raw_movements(spark, tables_dir), known_keys(spark, tables_dir))
+    return spark.read.parquet(write_table(quarantine, f"{out}/quarantine"))
 
 
 def duplicate_movement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,9 +343,20 @@ def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ROC area per model kind on five stratified folds of the non-test accounts."""
-    training = materialize(training_set(spark, tables_dir))
-    return models.cross_validate(training)
+    """ROC area per model kind on five stratified folds of the non-test accounts.
+
+    The mean of every kind and the best one are written as ``model_choice`` beside the folds.
+    """
+    out = run_dir(spark, "cross_validation")
+    folds = spark.read.parquet(write_table(
+        models.cross_validate(materialize(training_set(spark, tables_dir))), f"{out}/folds"))
+    write_table(models.rank_kinds(folds), f"{out}/model_choice")
+    return folds
+
+
+def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pick the model kind by cross-validation, refit and save it, and judge it on the test accounts."""
+    return models.select_model(materialize(training_set(spark, tables_dir)), run_dir(spark, "selected_model"))
 
 
 def _scored_logistic(spark: SparkSession, tables_dir: str):
@@ -437,9 +450,8 @@ def preprocess_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarter-by-quarter replay of scoring, drift checks and retraining over 2024-2025."""
-    import datetime as dt
+    """Quarter-by-quarter replay of scoring, drift checks and retraining, over all decided cases."""
     from mulescope.plans.backtest import walk_forward_backtest as backtest
     return backtest(spark, materialize(clean_accounts(spark, tables_dir)),
                     materialize(clean_transactions(spark, tables_dir)),
-                    latest_case_label(spark, tables_dir), dt.date(2024, 1, 1), dt.date(2025, 12, 31))
+                    latest_case_label(spark, tables_dir))

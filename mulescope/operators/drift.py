@@ -54,10 +54,10 @@ def ks_by_period(long: DataFrame, baseline: str) -> DataFrame:
     cum = running_totals(paired, [("value", True)], ["cb", "cp"], ["feature", "period"])
     totals = paired.groupBy("feature", "period").agg(F.sum("cb").alias("nb"), F.sum("cp").alias("np"))
     gap = (cum.join(F.broadcast(totals), ["feature", "period"])
-              .withColumn("_d", F.abs(F.col("cb_cum") / F.col("nb") - F.col("cp_cum") / F.col("np"))))
+              .withColumn("_d", F.abs(F.try_divide("cb_cum", "nb") - F.col("cp_cum") / F.col("np"))))
     d = gap.groupBy("feature", "period").agg(F.max("_d").alias("ks_stat"),
                                              F.first("nb").alias("nb"), F.first("np").alias("np"))
-    scale = F.sqrt(F.col("nb") * F.col("np") / (F.col("nb") + F.col("np")))
+    scale = F.sqrt(F.try_divide(F.col("nb") * F.col("np"), F.col("nb") + F.col("np")))
     return d.select("feature", "period", F.col("nb").cast("long").alias("n_baseline"),
                     F.col("np").cast("long").alias("n_period"), "ks_stat",
                     kolmogorov_pvalue(F.col("ks_stat") * scale).alias("p_value"))
@@ -105,7 +105,8 @@ def chi2_by_period(tx: DataFrame, period, baseline: str,
         F.struct(F.lit(f).alias("feature"),
                  F.coalesce(F.col(f).cast("string"), F.lit(NULL_CATEGORY)).alias("cat"))
         for f in features])).alias("fc")).select("fc.feature", "period", "fc.cat")
-    counts = long.groupBy("feature", "period", "cat").agg(F.count(F.lit(1)).alias("c"))
+    # Stored, as it is small and used for the baseline, the later periods and their list.
+    counts = materialize(long.groupBy("feature", "period", "cat").agg(F.count(F.lit(1)).alias("c")))
     later = counts.where(F.col("period") > baseline).select("feature", "period").distinct()
     base = (counts.where(F.col("period") == baseline)
                   .select("feature", "cat", F.col("c").alias("b"))
@@ -140,7 +141,8 @@ def drift_ks(tx: DataFrame, baseline: str = "2024Q1") -> DataFrame:
 def drift_psi(tx: DataFrame, baseline: str = "2024Q1", bins: int = 10) -> DataFrame:
     """PSI of movement amounts per later quarter against ``baseline``."""
     long = quarterly_long(tx)
-    baselines = long.select("feature").distinct().withColumn("base", F.lit(baseline))
+    baselines = long.sparkSession.createDataFrame(
+        [(name, baseline) for name in numeric_drift_features()], "feature string, base string")
     out = psi_by_period(long, "feature", baselines, bins)
     return (out.where(F.col("period") > baseline)
                .select("feature", "period", F.col("n").alias("n_period"), "psi"))

@@ -235,7 +235,8 @@ def decision_paths(spark: SparkSession, model: PipelineModel, model_path: str,
         F.col("split.numCategories").alias("ncat"),
         (stats[1] / F.aggregate(stats, F.lit(0.0), lambda a, b: a + b)).alias("p1"))
     nodes = F.broadcast(nodes.join(F.broadcast(names_df), "fidx", "left"))
-    cur = _assembled(model, accounts, numeric).select("cuenta", "x", F.lit(0).alias("node"))
+    cur = _assembled(model, accounts, numeric).select(
+        "cuenta", "x", vector_to_array("probability")[1].alias("leaf_probability"), F.lit(0).alias("node"))
     steps = []
     for step in range(1, max_depth + 1):
         j = cur.join(nodes, "node")
@@ -248,23 +249,20 @@ def decision_paths(spark: SparkSession, model: PipelineModel, model_path: str,
                             F.lit("}"))
         cond = F.when(continuous, F.concat(F.col("feature"), F.lit(" <= "), thr)) \
                 .otherwise(F.concat(F.col("feature"), F.lit(" in "), cats_txt))
-        s = internal.select("cuenta", "x", F.lit(step).alias("step"), "feature",
+        s = internal.select("cuenta", "x", "leaf_probability", F.lit(step).alias("step"), "feature",
                             go_left.alias("went_left"), cond.alias("_cond"),
                             F.when(go_left, F.col("left")).otherwise(F.col("right")).alias("next"))
         steps.append(s.select("cuenta", "step", "feature",
                               F.when(F.col("went_left"), F.col("_cond"))
                                .otherwise(F.concat(F.lit("NOT ("), F.col("_cond"), F.lit(")")))
                                .alias("condition"),
-                              "went_left", "next"))
-        cur = s.select("cuenta", "x", F.col("next").alias("node"))
+                              "went_left", "leaf_probability"))
+        cur = s.select("cuenta", "x", "leaf_probability", F.col("next").alias("node"))
     path = steps[0]
     for s in steps[1:]:
         path = path.unionByName(s)
-    leaf = _assembled(model, accounts, numeric).select(
-        "cuenta", vector_to_array("probability")[1].alias("leaf_probability"))
-    return (path.drop("next").join(leaf, "cuenta")
-                .select("cuenta", F.col("step").cast("int"), "feature", "condition", "went_left",
-                        "leaf_probability"))
+    return path.select("cuenta", F.col("step").cast("int"), "feature", "condition", "went_left",
+                       "leaf_probability")
 
 
 # Summaries -------------------------------------------------------------------------------

@@ -225,13 +225,14 @@ def device_sharing_groups(accounts: DataFrame, labels: DataFrame) -> DataFrame:
     known = accounts.where(F.col("device_name").isNotNull() & F.col("device_brand").isNotNull()
                            & F.col("device_model").isNotNull())
     lab = labels.select("cuenta", "label")
-    rows = known.select("cuenta", *handset).join(lab, "cuenta", "left")
+    # Most handsets have one account; only shared ones are gathered.
+    shared = known.groupBy(*handset).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select(*handset)
+    rows = known.select("cuenta", *handset).join(shared, handset, "left_semi").join(lab, "cuenta", "left")
     return (rows.groupBy(*handset)
                 .agg(F.count(F.lit(1)).alias("n_accounts"),
                      F.count(F.col("label")).alias("n_labeled"),
                      F.count_if(F.col("label") == 1).alias("n_mules"),
                      F.sort_array(F.collect_list("cuenta")).alias("accounts"))
-                .where(F.col("n_accounts") >= 2)
                 .select(*handset, F.col("n_accounts").cast("long"), F.col("n_labeled").cast("long"),
                         F.col("n_mules").cast("long"), "accounts"))
 

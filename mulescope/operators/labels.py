@@ -73,13 +73,13 @@ def split_stratified(labels: DataFrame, seed: int = 42, ratios=(0.6, 0.2, 0.2),
     Accounts are ordered within their class by ``md5('<seed>:<key>')`` (ties by key);
     position ``i`` of ``n`` goes to train when ``i < floor(r1 n)``, validation when
     ``i < floor((r1 + r2) n)``, else test; ``fold = floor(folds * i / n)``. Positions come
-    from distributed running totals bucketed by the hash's first two hex digits, which
+    from distributed running totals bucketed by the hash's first four hex digits, which
     follow the hash order, so no class is ranked in a single task.
     """
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
     df = labels.select(key, label, h.alias("_h"), F.lit(1).alias("_one"))
     pos = running_totals(df, [("_h", True), (key, True)], ["_one"], [label],
-                         bucket_col=F.conv(F.substring("_h", 1, 2), 16, 10).cast("int"))
+                         bucket_col=F.conv(F.substring("_h", 1, 4), 16, 10).cast("int"))
     sizes = labels.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     pos = pos.join(F.broadcast(sizes), label).withColumn("_i", F.col("_one_cum") - 1)
     cut1 = F.floor(F.lit(ratios[0]) * F.col("_n"))

@@ -16,11 +16,12 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression)
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mulescope.operators.evaluation import auc_metrics
+from mulescope.operators.evaluation import auc_metrics, empty_safe_auc
+from mulescope.session import materialize
 
 ID_COLUMNS = ("cuenta", "label", "split", "fold")
 SPLITS = ("train", "validation", "test")
@@ -177,6 +178,36 @@ def train_and_report(training: DataFrame, kind: str, out_dir: str, params: dict
     return metrics, reloaded, numeric, text
 
 
+def rank_kinds(folds: DataFrame, kinds=KINDS) -> DataFrame:
+    """``kind, mean_roc_auc, chosen`` from the fold results: true for the kind with the best mean.
+
+    Null folds are left out, a null mean ranks lowest, and ties go to the first of ``kinds``.
+    """
+    order = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))
+    best = Window.orderBy(F.desc_nulls_last("mean_roc_auc"), order)  # one row per kind
+    return (folds.groupBy("kind").agg(F.avg("roc_auc").alias("mean_roc_auc"))
+            .withColumn("chosen", F.row_number().over(best) == 1))
+
+
+def select_model(training: DataFrame, out_dir: str, kinds=KINDS) -> DataFrame:
+    """One row per kind: cross-validated mean, and the winner's quality on the test rows.
+
+    The winner is refitted, preparation included, on all rows outside the test split and saved
+    under ``out_dir``. Test rows take part in neither the choice nor the fit.
+    """
+    ranked = materialize(rank_kinds(cross_validate(training, kinds), kinds))
+    winner = ranked.where("chosen").first()["kind"]
+    test = training.where("split = 'test'")
+    rest = training.where("split <> 'test'").withColumn("split", F.lit("train"))
+    model, numeric, _ = fit(rest, winner)
+    model = save_and_reload(model, os.path.join(out_dir, "model"))
+    quality = empty_safe_auc(score(model, test, numeric)).first()
+    of_winner = lambda name: F.when(F.col("chosen"), F.lit(quality[name]).cast("double"))
+    return ranked.select("kind", "mean_roc_auc", "chosen", F.lit(rest.count()).cast("long").alias("n_fit"),
+                         F.lit(test.count()).cast("long").alias("n_test"),
+                         of_winner("roc_auc").alias("test_roc_auc"), of_winner("pr_auc").alias("test_pr_auc"))
+
+
 def cross_validate(training: DataFrame, kinds=KINDS, folds: int = 5,
                    params: dict | None = None) -> DataFrame:
     """ROC area per model kind and fold on the non-test rows; preparation is refitted

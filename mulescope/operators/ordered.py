@@ -20,7 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+
+def default_buckets(df: DataFrame) -> int:
+    """Ranges per group: a few for every shuffle partition."""
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _sort_col(name: str, ascending: bool) -> Column:
@@ -28,7 +31,7 @@ def _sort_col(name: str, ascending: bool) -> Column:
 
 
 def running_totals(df: DataFrame, order: list[tuple[str, bool]], sums: list[str],
-                   partition_by: list[str] | tuple = (), buckets: int = DEFAULT_BUCKETS,
+                   partition_by: list[str] | tuple = (), buckets: int | None = None,
                    suffix: str = "_cum", bucket_col: Column | None = None) -> DataFrame:
     """Add ``<c><suffix>``: the sum of ``c`` over rows up to and including this one.
 
@@ -44,12 +47,12 @@ def running_totals(df: DataFrame, order: list[tuple[str, bool]], sums: list[str]
         part = ["_grp"]
     first, first_asc = order[0]
     if bucket_col is None:
+        buckets = buckets or default_buckets(df)
         probs = [i / buckets for i in range(1, buckets)]
         sketch = F.percentile_approx(F.col(first).cast("double"), probs, 1000)
         if grouped:
             bounds = df.groupBy(*part).agg(sketch.alias("_bounds"))
-            # One row per group: small, so broadcast it.
-            df = df.join(F.broadcast(bounds), on=part, how="inner")
+            df = df.join(bounds, on=part, how="inner")
         else:
             edges = df.agg(sketch).first()[0] or []
             df = df.withColumn("_bounds", F.array(*[F.lit(float(e)) for e in edges])
@@ -67,8 +70,7 @@ def running_totals(df: DataFrame, order: list[tuple[str, bool]], sums: list[str]
              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*part, "_bucket", *[
         F.coalesce(F.sum(f"_tot_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sums])
-    # groups x buckets rows: small enough to broadcast.
-    df = df.join(F.broadcast(offsets), on=[*part, "_bucket"], how="inner")
+    df = df.join(offsets, on=[*part, "_bucket"], how="inner")
     w = (Window.partitionBy(*part, "_bucket")
          .orderBy(*[_sort_col(c, asc) for c, asc in order])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -87,7 +89,7 @@ def value_counts(df: DataFrame, value: str, partition_by=(), weight: str | None
 
 
 def exact_quantiles(df: DataFrame, value: str, probs, partition_by=(),
-                    buckets: int = DEFAULT_BUCKETS, weight: str | None = None) -> DataFrame:
+                    buckets: int | None = None, weight: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolating linearly between order
     statistics at position ``p * (n - 1)`` (0-based); nulls are ignored.
 

@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mulescope.functions.parse import age_in_years
 from mulescope.operators import features, models
 from mulescope.operators.drift import psi_by_period
 from mulescope.operators.evaluation import empty_safe_auc
@@ -50,6 +51,17 @@ def quarters_between(first: dt.date, last: dt.date) -> list[tuple[int, int]]:
     return out
 
 
+def features_as_of(accounts: DataFrame, tx: DataFrame, as_of: dt.date) -> DataFrame:
+    """The feature table as it could have been built on ``as_of``.
+
+    Ages are those of that day. The balance is known for one later day only, so it is left
+    out (0 for every account).
+    """
+    then = (accounts.withColumn("age_years", age_in_years(F.col("fecha_de_nacimiento"), as_of))
+            .withColumn("balance_2025_12_31", F.lit(0.0)))
+    return features.feature_table(then, tx, as_of)
+
+
 def _score_psi(baseline: DataFrame, current: DataFrame) -> float | None:
     long = (baseline.select(F.lit("score").alias("g"), F.lit("base").alias("period"), F.col("score").alias("value"))
             .unionByName(current.select(F.lit("score").alias("g"), F.lit("now").alias("period"),
@@ -60,11 +72,17 @@ def _score_psi(baseline: DataFrame, current: DataFrame) -> float | None:
 
 
 def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFrame,
-                          labels: DataFrame, first: dt.date, last: dt.date,
-                          train_quarters: int = 4, psi_limit: float = 0.1,
+                          labels: DataFrame, train_quarters: int = 4, psi_limit: float = 0.1,
                           kind: str = "logistic") -> DataFrame:
-    """One row per quarter from ``first`` to ``last`` (see the module description)."""
-    labels = materialize(labels.select("cuenta", "label", "decided_at"))
+    """One row per quarter from the first decided label to the last (see the module description).
+
+    Every label is evaluated in exactly one quarter; no label gives no rows. ``score_psi`` is the
+    drift measured before any retraining, null while there is no model.
+    """
+    labels = materialize(labels.where("decided_at is not null").select("cuenta", "label", "decided_at"))
+    first, last = labels.agg(F.min("decided_at").cast("date"), F.max("decided_at").cast("date")).first()
+    if first is None:
+        return spark.createDataFrame([], RESULT_SCHEMA)
     results = []
     model = numeric = None
     model_as_of = None
@@ -74,7 +92,7 @@ def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFram
         start = quarter_start(year, q)
         as_of = start - dt.timedelta(days=1)
         end = shift_quarters(start, 1)
-        feats = materialize(features.feature_table(accounts, tx, as_of))
+        feats = materialize(features_as_of(accounts, tx, as_of))
         retrained = False
         psi = None
         if model is not None:
@@ -93,7 +111,6 @@ def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFram
                 n_train = training.count()
                 train_scores = materialize(models.score(model, feats, numeric).select("cuenta", "score"))
                 retrained = True
-                psi = 0.0
         evaluated = labels.where((F.col("decided_at") >= F.lit(start)) & (F.col("decided_at") < F.lit(end)))
         if model is not None:
             scored = models.score(model, feats.join(evaluated.select("cuenta", "label"), "cuenta"), numeric)

@@ -12,21 +12,19 @@ CASE_OUTCOMES = "case_outcomes"
 RISK_SCORES = "risk_scores"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str,
-               spread: bool = False) -> DataFrame:
-    """Read one landed Parquet table, ``<tables_dir>/<name>.parquet``.
-
-    With ``spread``, a scan that yields fewer splits than the cluster has cores (a file
-    written as one row group cannot be split) is round-robin repartitioned so the
-    row-level cleaning that follows uses every core. Large inputs scan in many splits
-    and are left alone, with no extra shuffle.
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one landed Parquet table, ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob ``pattern`` whose write has ended, sorted by path.
+
+    Spark marks a finished write with a ``_SUCCESS`` file; only these marks are listed.
     """
-    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(mark.getPath().getParent()) for mark in found or [])
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
