@@ -75,15 +75,16 @@ def top_uncategorized_descriptions(tx: DataFrame, k: int = 100,
                       F.col("n_rows").cast("long"), F.col("n_accounts").cast("long"))
 
 
-def approx_unique_descriptions(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct descriptions per account.
+def approx_unique_descriptions(tx: DataFrame, log_size: int = 14) -> DataFrame:
+    """Exact rows and a HyperLogLog estimate of distinct descriptions per account.
 
     Sketches merge map-side, so a busy account never needs its descriptions in one
-    place; with ``rsd = 0.01`` the estimate stays well within 5 percent.
+    place, and an account with few descriptions has a small sketch. With ``2**14``
+    registers the relative standard error is below 1 percent.
     """
     return (tx.where(F.col("cuenta").isNotNull()).groupBy("cuenta")
               .agg(F.count(F.lit(1)).cast("long").alias("n_transactions"),
-                   F.approx_count_distinct("desmovefec", rsd).cast("long")
+                   F.hll_sketch_estimate(F.hll_sketch_agg("desmovefec", F.lit(log_size))).cast("long")
                    .alias("n_unique_descriptions_est")))
 
 
