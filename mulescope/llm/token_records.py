@@ -17,6 +17,7 @@ training job can read sequences in any order without scanning the files.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -81,71 +82,49 @@ def pieces(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def byte_letters() -> dict[int, str]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for their own byte; all other bytes, in order, have the
-    characters from U+0100 on.
-    """
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
-
-
 class MemoEncoder:
     """Encodes texts with a byte-level BPE tokenizer; remembers the ids of words it has seen.
 
-    Texts are cut before every single space, where the tokenizer starts a new word anyway, and
-    each new word goes to the tokenizer's model on its own. The ids equal those of encoding the
-    whole text. Strings of special tokens are ordinary text.
+    Texts are cut before every space that a visible character follows, where the tokenizer starts
+    a new word anyway. All new words of a text go to the tokenizer in one call, so the ids equal
+    those of encoding the whole text, special tokens in it included.
     """
 
-    # How byte-level BPE splits text before it merges bytes.
-    PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    CUT = re.compile(r" (?=\S)")
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        import regex
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.parts, self.letters = regex.compile(self.PARTS).findall, byte_letters()
-        self.memo: dict[str, bytes | None] = {}
-        self.part_memo: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # tokens that start with a space
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.memo: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
         encode = self.tokenizer.encode_batch_fast
-        return b"".join(np.array(encode([part], add_special_tokens=False)[0].ids, dtype=self.dtype).tobytes()
-                        for part in pieces(text))
-
-    def _part(self, part: str) -> bytes:
-        ids = self.part_memo.get(part)
-        if ids is None:
-            spelled = part.encode().decode("latin-1").translate(self.letters)
-            ids = b"".join(token.id.to_bytes(self.dtype.itemsize, "little") for token in self.model.tokenize(spelled))
-            self.part_memo[part] = ids
-        return ids
-
-    def _word(self, word: str) -> bytes | None:
-        """The ids of a word behind a space; None if that space belongs to a run of white space."""
-        if not word or word[0].isspace():
-            return None
-        return b"".join(map(self._part, self.parts(" " + word)))
+        return np.concatenate([np.array(encode([part], add_special_tokens=False)[0].ids, dtype=self.dtype)
+                               for part in pieces(text)])
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, each with the space before it."""
+        single = [word for word in words if " " not in word]
+        ids = self._ids("".join(f" {word}" for word in single))
+        edges = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)]
+        data, size = ids.tobytes(), self.dtype.itemsize
+        self.memo.update((word, data[start * size:end * size]) for word, start, end in zip(
+            single, edges[:-1], edges[1:], strict=True))
+        self.memo.update((word, self._ids(f" {word}").tobytes()) for word in words if " " in word)
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian integers of ``dtype``."""
-        first, *words = text.split(" ")
+        first, *words = self.CUT.split(text)
         if len(self.memo) > MEMO_UNITS:
             self.memo.clear()
-            self.part_memo.clear()
-        for word in set(words):
-            if word not in self.memo:
-                self.memo[word] = self._word(word)
-        ids = [self.memo[word] for word in words]
-        return self._whole(text) if None in ids else b"".join(map(self._part, self.parts(first))) + b"".join(ids)
+        self._learn([word for word in set(words) if word not in self.memo])
+        return self._ids(first).tobytes() + b"".join(map(self.memo.__getitem__, words))
 
 
 def _framed(tokenizer_json: str, end_id: int):
