@@ -55,6 +55,10 @@ def account_aggregates(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                   F.min("fecoper").alias("first_tx_date"),
                   F.max("fecoper").alias("last_tx_date"),
                   *[F.count_if(cat == c).alias(f"n_tx_{c}") for c in categories]))
+    return _with_derived(agg, as_of, [f"n_tx_{c}" for c in categories])
+
+
+def _with_derived(agg: DataFrame, as_of: dt.date, category_counts: list[str]) -> DataFrame:
     return agg.select(
         "cuenta", "n_transactions", "n_credits", "n_debits", "n_unique_descriptions",
         "total_credit", "total_debit",
@@ -62,7 +66,22 @@ def account_aggregates(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
         "gross_volume", "mean_abs_amount", "max_abs_amount", "first_tx_date", "last_tx_date",
         F.datediff("last_tx_date", "first_tx_date").cast("long").alias("tx_window_days"),
         F.datediff(F.lit(as_of), F.col("last_tx_date")).cast("long").alias("days_since_last_tx"),
-        *[f"n_tx_{c}" for c in categories])
+        *category_counts)
+
+
+def merge_aggregates(parts: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Aggregates of a ledger from the :func:`account_aggregates` rows of its separate parts.
+
+    A description that occurs in several parts must be counted in one of them only. Every
+    ledger row has an amount, so the mean follows from volume and count.
+    """
+    counts = [c for c in parts.columns if c.startswith("n_")]
+    agg = parts.groupBy("cuenta").agg(
+        *[F.sum(c).alias(c) for c in (*counts, "total_credit", "total_debit", "gross_volume")],
+        F.max("max_abs_amount").alias("max_abs_amount"),
+        F.min("first_tx_date").alias("first_tx_date"), F.max("last_tx_date").alias("last_tx_date"))
+    return _with_derived(agg.withColumn("mean_abs_amount", F.col("gross_volume") / F.col("n_transactions")),
+                         as_of, [c for c in counts if c.startswith("n_tx_")])
 
 
 def account_master(accounts: DataFrame, aggregates: DataFrame) -> DataFrame:

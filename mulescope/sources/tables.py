@@ -27,6 +27,24 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(mark.getPath().getParent()) for mark in found or [])
 
 
+def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """The newest completely written version of a table kept as numbered versions, or None.
+
+    With ``before``, only versions with a smaller number count, so that a batch applied again
+    starts from what it found the first time.
+    """
+    done = [path for path in complete_folders(spark, os.path.join(folder, "v*"))
+            if before is None or path.rsplit("/", 1)[-1] < f"v{before:08d}"]
+    return spark.read.parquet(done[-1]) if done else None
+
+
+def write_version(df: DataFrame, folder: str, number: int) -> DataFrame:
+    """Write one version of a table, replacing that version only, and read it back."""
+    path = os.path.join(folder, f"v{number:08d}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write ``df`` to ``path``, replacing earlier output.
 

@@ -5,11 +5,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from mulescope import jobs
-from mulescope.operators import drift, models
+from mulescope.operators import drift, ledger, models
 from mulescope.plans import backtest
-from mulescope.plans.incremental import append_ledger_batch, ledger_table
+from mulescope.plans.incremental import append_ledger_batch, ledger_table, update_master
 from mulescope.sources.exports import read_export
-from mulescope.streaming.ledger_stream import _latest_version, upsert_by_key
+from mulescope.sources.tables import latest_version
+from mulescope.streaming.ledger_stream import upsert_by_key
 
 
 def test_batch_applied_twice(spark, tmp_path):
@@ -18,19 +19,27 @@ def test_batch_applied_twice(spark, tmp_path):
     upsert_by_key(spark, folder, table([("a", 1), ("b", 1)]), table([("a", 0), ("b", 0)]).select("cuenta"), ["cuenta"], 0)
     for _ in range(2):
         upsert_by_key(spark, folder, table([("b", 2)]), table([("b", 0)]).select("cuenta"), ["cuenta"], 1)
-        assert sorted(map(tuple, _latest_version(spark, folder).collect())) == [("a", 1), ("b", 2)]
+        assert sorted(map(tuple, latest_version(spark, folder).collect())) == [("a", 1), ("b", 2)]
     # A version that was being written when the job died does not count.
     (tmp_path / "sums" / "v00000002").mkdir()
-    assert _latest_version(spark, folder).count() == 2
+    assert latest_version(spark, folder).count() == 2
 
 
-def test_file_without_date_applied_twice(spark, sf001, tmp_path):
-    raw = jobs.raw_movements(spark, sf001).limit(50).withColumn("source_file", F.lit("movimientos.csv"))
+def test_master_after_replays_equals_a_rebuild(spark, sf001, tmp_path):
+    """The file name has no date. Batches overlap, and the last is applied twice under its number."""
+    raw = jobs.raw_movements(spark, sf001).limit(300).withColumn("source_file", F.lit("movimientos.csv"))
     raw = raw.withColumn("source_line", F.monotonically_increasing_id()).checkpoint()
-    keys, path = jobs.known_keys(spark, sf001), f"file://{tmp_path}/ledger"
-    first = append_ledger_batch(spark, raw, keys, path).count()
-    append_ledger_batch(spark, raw, keys, path)
-    assert ledger_table(spark, path).count() == first > 0
+    accounts, keys, folder = jobs.clean_accounts(spark, sf001), jobs.known_keys(spark, sf001), f"file://{tmp_path}"
+    batches = [raw.where("source_line % 3 = 0"), raw.where("source_line % 3 < 2"), raw]
+    for batch_id in (0, 1, 2, 2):
+        lines = append_ledger_batch(spark, batches[batch_id], keys, f"{folder}/ledger", batch_id)
+        master = update_master(spark, accounts, lines, folder, batch_id)
+    assert append_ledger_batch(spark, raw, keys, f"{folder}/ledger", 3).count() == 0
+    whole = ledger_table(spark, f"{folder}/ledger")
+    rebuilt = ledger.account_master(accounts, ledger.account_aggregates(whole))
+    rounded = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in rebuilt.dtypes])
+    assert whole.count() == whole.select("source_line").distinct().count() > 0
+    assert rounded(master).exceptAll(rounded(rebuilt)).isEmpty() and master.count() == rebuilt.count()
 
 
 def test_columns_in_another_order_are_refused(spark, tmp_path):
