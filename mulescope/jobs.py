@@ -419,12 +419,10 @@ def decision_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split conditions on each account's path through the decision tree."""
     path = run_dir(spark, "train_decision_tree")
     training = materialize(training_set(spark, tables_dir))
-    depth = 5
-    metrics, model, numeric, text = models.train_and_report(
-        training, "decision_tree", path, {"maxDepth": depth})
+    metrics, model, numeric, text = models.train_and_report(training, "decision_tree", path, {"maxDepth": 5})
     names = models.feature_names(model, training, numeric)
     return explain.decision_paths(spark, model, f"{path}/model", numeric, names,
-                                  materialize(feature_table(spark, tables_dir)), depth)
+                                  materialize(feature_table(spark, tables_dir)))
 
 
 def explained_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:

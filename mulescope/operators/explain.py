@@ -1,16 +1,17 @@
 """Explanations of model scores: additive per-input contributions and decision paths.
 
 * Logistic model: ``beta_j (x_j - mean_j)`` in log-odds, pure column arithmetic.
-* Gradient-boosted trees: exact path-dependent tree SHAP (Lundberg et al., 2020), run
-  per partition with ``mapInPandas`` over the broadcast trees (the model's size is fixed
-  by its number of trees and depth).
-* Decision tree: each account's path, walked one level per step as a broadcast join of
-  the current node with the tree's node table (no Python).
+* Gradient-boosted trees: exact path-dependent tree SHAP (Lundberg et al., 2020), computed
+  for a whole batch of accounts at once, leaf by leaf, over the broadcast trees (the model's
+  size is fixed by its number of trees and depth).
+* Decision tree: the conditions on the way to each account's leaf, one broadcast join.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from math import factorial
 
 import numpy as np
 import pandas as pd
@@ -117,59 +118,48 @@ def read_tree_nodes(spark: SparkSession, model_path: str) -> tuple[list[dict], l
     return out, [weights[t] for t in sorted(trees)]
 
 
-def _goes_left(tree: dict, node: int, x: np.ndarray) -> bool:
-    cats = tree["categories"][node]
-    v = x[tree["feature"][node]]
-    return (v in cats) if cats is not None else (v <= tree["threshold"][node])
-
-
-def _extend(path, pz, po, pi):
-    l = len(path)
-    path = [e[:] for e in path] + [[pi, pz, po, 1.0 if l == 0 else 0.0]]
-    for i in range(l - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (l + 1)
-        path[i][3] = pz * path[i][3] * (l - i) / (l + 1)
-    return path
-
-
-def _unwind(path, idx):
-    l = len(path)
-    o, z = path[idx][2], path[idx][1]
-    n = path[l - 1][3]
-    out = [e[:] for e in path[:l - 1]]
-    for b in range(l - 2, -1, -1):
-        if o != 0:
-            t = out[b][3]
-            out[b][3] = n * l / ((b + 1) * o)
-            n = t - out[b][3] * z * (l - 1 - b) / l
-        else:
-            out[b][3] = out[b][3] * l / (z * (l - 1 - b))
-    for b in range(idx, l - 1):
-        out[b][0], out[b][1], out[b][2] = path[b + 1][0], path[b + 1][1], path[b + 1][2]
-    return out
-
-
-def tree_shap(tree: dict, x: np.ndarray, phi: np.ndarray, scale: float = 1.0) -> None:
-    """Add one tree's path-dependent SHAP values for input ``x`` to ``phi``."""
-    def recurse(node, path, pz, po, pi):
-        path = _extend(path, pz, po, pi)
-        if tree["left"][node] < 0:
-            for i in range(1, len(path)):
-                w = sum(e[3] for e in _unwind(path, i))
-                phi[path[i][0]] += scale * w * (path[i][2] - path[i][1]) * tree["value"][node]
-            return
-        left, right = tree["left"][node], tree["right"][node]
-        hot, cold = (left, right) if _goes_left(tree, node, x) else (right, left)
-        cover = tree["cover"][node]
-        iz = io = 1.0
-        feat = tree["feature"][node]
-        k = next((i for i, e in enumerate(path) if e[0] == feat), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        recurse(hot, path, iz * tree["cover"][hot] / cover, io, feat)
-        recurse(cold, path, iz * tree["cover"][cold] / cover, 0.0, feat)
-    recurse(0, [], 1.0, 1.0, -1)
+def _goes_left(tree: dict, node: int, x: np.ndarray) -> np.ndarray:
+    """Which rows of ``x`` go left at a split."""
+    values, categories = x[:, tree["feature"][node]], tree["categories"][node]
+    return values <= tree["threshold"][node] if categories is None else np.isin(values, list(categories))
+
+
+def leaf_paths(tree: dict, node: int = 0, above: tuple = ()) -> Iterator[tuple[int, tuple]]:
+    """Leaves from left to right, each with the splits above it: (node, whether the path goes left)."""
+    if tree["left"][node] < 0:
+        yield node, above
+        return
+    yield from leaf_paths(tree, tree["left"][node], (*above, (node, True)))
+    yield from leaf_paths(tree, tree["right"][node], (*above, (node, False)))
+
+
+def tree_shap(tree: dict, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Path-dependent SHAP values (rows by inputs) and predictions of one tree for the rows of ``x``.
+
+    Each leaf is a small game among the inputs that are split on above it. If an input is known,
+    its splits let a row through or not; if not, they let its share of the training rows through.
+    An input's value is its Shapley value in this game, summed over the leaves.
+    """
+    left = {node: _goes_left(tree, node, x) for node in np.flatnonzero(tree["left"] >= 0)}
+    values, prediction = np.zeros(x.shape), np.zeros(len(x))
+    for leaf, path in leaf_paths(tree):
+        passed: dict[int, np.ndarray] = {}
+        share: dict[int, float] = {}
+        for node, goes_left in path:
+            feature, child = tree["feature"][node], tree["left" if goes_left else "right"][node]
+            passed[feature] = passed.get(feature, True) & (left[node] == goes_left)
+            share[feature] = share.get(feature, 1.0) * tree["cover"][child] / tree["cover"][node]
+        n, value = len(passed), tree["value"][leaf]
+        prediction += value * np.prod([*passed.values()], axis=0)
+        weights = np.array([factorial(k) * factorial(n - k - 1) / factorial(n) for k in range(n)])
+        for feature in passed:
+            known = np.zeros((n, len(x)))  # row k: sum over all sets of k known other inputs
+            known[0] = 1
+            for other in passed.keys() - {feature}:
+                known[1:] = share[other] * known[1:] + passed[other] * known[:-1]
+                known[0] *= share[other]
+            values[:, feature] += value * (passed[feature] - share[feature]) * (weights @ known)
+    return values, prediction
 
 
 def expected_value(tree: dict) -> float:
@@ -190,25 +180,16 @@ def explain_trees(spark: SparkSession, model: PipelineModel, model_path: str,
         trees_b, weights_b, names_b, base_b = shared.value
         k = len(names_b)
         for pdf in batches:
-            out_rows = {"cuenta": [], "feature": [], "value": [], "contribution": [],
-                        "base_value": [], "margin": []}
-            for cuenta, xs in zip(pdf["cuenta"], pdf["x"]):
-                xv = np.asarray(xs, dtype=float)
-                phi = np.zeros(k)
-                margin = 0.0
-                for t, w in zip(trees_b, weights_b):
-                    tree_shap(t, xv, phi, w)
-                    node = 0
-                    while t["left"][node] >= 0:
-                        node = t["left"][node] if _goes_left(t, node, xv) else t["right"][node]
-                    margin += w * t["value"][node]
-                out_rows["cuenta"] += [cuenta] * k
-                out_rows["feature"] += names_b
-                out_rows["value"] += list(xv)
-                out_rows["contribution"] += list(phi)
-                out_rows["base_value"] += [base_b] * k
-                out_rows["margin"] += [margin] * k
-            yield pd.DataFrame(out_rows)
+            inputs = np.array(pdf["x"].tolist(), dtype=float).reshape(-1, k)
+            values, margin = np.zeros(inputs.shape), np.zeros(len(inputs))
+            for tree, weight in zip(trees_b, weights_b):
+                of_tree, prediction = tree_shap(tree, inputs)
+                values += weight * of_tree
+                margin += weight * prediction
+            yield pd.DataFrame({
+                "cuenta": pdf["cuenta"].repeat(k).to_numpy(), "feature": names_b * len(inputs),
+                "value": inputs.ravel(), "contribution": values.ravel(), "base_value": base_b,
+                "margin": margin.repeat(k)})
 
     return x.mapInPandas(explain_batches, CONTRIBUTION_SCHEMA)
 
@@ -216,53 +197,30 @@ def explain_trees(spark: SparkSession, model: PipelineModel, model_path: str,
 # Decision paths ------------------------------------------------------------------------
 
 def decision_paths(spark: SparkSession, model: PipelineModel, model_path: str,
-                   numeric: list[str], names: list[str], accounts: DataFrame,
-                   max_depth: int) -> DataFrame:
+                   numeric: list[str], names: list[str], accounts: DataFrame) -> DataFrame:
     """Ordered split conditions from the root to each account's leaf.
 
-    The node table (at most ``2^(depth+1)`` rows) is broadcast; each step joins every
-    account's current node to it, evaluates the split on the account's inputs and moves
-    to the child, so a path of depth ``d`` costs ``d`` narrow broadcast joins.
+    The model names each account's leaf, numbered from left to right. One join adds the
+    steps to that leaf, a table of at most ``depth * 2^depth`` rows.
     """
-    stage = _classifier_dir(spark, model_path)
-    raw = spark.read.parquet(os.path.join(stage, "data"))
+    (tree,), _ = read_tree_nodes(spark, model_path)
+    steps = [(float(leaf), step, int(node), goes_left) for leaf, (_, path) in enumerate(leaf_paths(tree))
+             for step, (node, goes_left) in enumerate(path, 1)]
     names_df = spark.createDataFrame(list(enumerate(names)), "fidx int, feature string")
-    stats = F.col("impurityStats")
-    nodes = raw.select(
-        F.col("id").alias("node"), F.col("leftChild").alias("left"), F.col("rightChild").alias("right"),
-        F.col("split.featureIndex").alias("fidx"),
-        F.col("split.leftCategoriesOrThreshold").alias("cats"),
-        F.col("split.numCategories").alias("ncat"),
-        (stats[1] / F.aggregate(stats, F.lit(0.0), lambda a, b: a + b)).alias("p1"))
-    nodes = F.broadcast(nodes.join(F.broadcast(names_df), "fidx", "left"))
-    cur = _assembled(model, accounts, numeric).select(
-        "cuenta", "x", vector_to_array("probability")[1].alias("leaf_probability"), F.lit(0).alias("node"))
-    steps = []
-    for step in range(1, max_depth + 1):
-        j = cur.join(nodes, "node")
-        internal = j.where(F.col("left") >= 0)
-        v = F.col("x")[F.col("fidx")]
-        continuous = F.col("ncat") == -1
-        go_left = F.when(continuous, v <= F.col("cats")[0]).otherwise(F.array_contains("cats", v))
-        thr = F.col("cats")[0].cast("string")
-        cats_txt = F.concat(F.lit("{"), F.array_join(F.transform("cats", lambda c: c.cast("string")), ", "),
-                            F.lit("}"))
-        cond = F.when(continuous, F.concat(F.col("feature"), F.lit(" <= "), thr)) \
-                .otherwise(F.concat(F.col("feature"), F.lit(" in "), cats_txt))
-        s = internal.select("cuenta", "x", "leaf_probability", F.lit(step).alias("step"), "feature",
-                            go_left.alias("went_left"), cond.alias("_cond"),
-                            F.when(go_left, F.col("left")).otherwise(F.col("right")).alias("next"))
-        steps.append(s.select("cuenta", "step", "feature",
-                              F.when(F.col("went_left"), F.col("_cond"))
-                               .otherwise(F.concat(F.lit("NOT ("), F.col("_cond"), F.lit(")")))
-                               .alias("condition"),
-                              "went_left", "leaf_probability"))
-        cur = s.select("cuenta", "x", "leaf_probability", F.col("next").alias("node"))
-    path = steps[0]
-    for s in steps[1:]:
-        path = path.unionByName(s)
-    return path.select("cuenta", F.col("step").cast("int"), "feature", "condition", "went_left",
-                       "leaf_probability")
+    split = spark.read.parquet(os.path.join(_classifier_dir(spark, model_path), "data")).select(
+        F.col("id").alias("node"), F.col("split.featureIndex").alias("fidx"),
+        F.col("split.leftCategoriesOrThreshold").alias("cats"), F.col("split.numCategories").alias("ncat"))
+    listed = F.concat(F.lit(" in {"), F.array_join(F.transform("cats", lambda c: c.cast("string")), ", "), F.lit("}"))
+    is_left = F.concat("feature", F.when(F.col("ncat") == -1, F.concat(F.lit(" <= "), F.col("cats")[0].cast("string")))
+                       .otherwise(listed))
+    conditions = (spark.createDataFrame(steps, "leaf double, step int, node int, went_left boolean")
+                  .join(split, "node").join(names_df, "fidx")
+                  .select("leaf", "step", "feature", F.when(F.col("went_left"), is_left).otherwise(
+                      F.concat(F.lit("NOT ("), is_left, F.lit(")"))).alias("condition"), "went_left"))
+    leaves = model.transform(as_model_input(accounts, numeric), {model.stages[-1].leafCol: "leaf"}).select(
+        "cuenta", "leaf", vector_to_array("probability")[1].alias("leaf_probability"))
+    return leaves.join(F.broadcast(conditions), "leaf").select(
+        "cuenta", "step", "feature", "condition", "went_left", "leaf_probability")
 
 
 # Summaries -------------------------------------------------------------------------------

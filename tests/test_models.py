@@ -80,10 +80,17 @@ def test_tree_shap_matches_brute_force_shapley():
     # conditional expectations), against the fast recursion.
     import itertools
     import math
-    tree = {"left": np.array([1, 3, -1, -1, -1]), "right": np.array([2, 4, -1, -1, -1]),
-            "feature": np.array([0, 1, -1, -1, -1]), "threshold": np.array([0.5, 0.5, 0, 0, 0]),
-            "value": np.array([0.0, 0.0, 3.0, 1.0, -2.0]), "cover": np.array([10.0, 6.0, 4.0, 2.0, 4.0]),
-            "categories": [None] * 5}
+    # Input 0 is split on twice on one path; input 2 has categories.
+    tree = {"left": np.array([1, 3, 7, -1, 5, -1, -1, -1, -1]), "right": np.array([2, 4, 8, -1, 6, -1, -1, -1, -1]),
+            "feature": np.array([0, 1, 2, -1, 0, -1, -1, -1, -1]),
+            "threshold": np.array([0.5, 0.5, 0, 0, 0.1, 0, 0, 0, 0]),
+            "value": np.array([0.0, 0.0, 0.0, 1.0, 0.0, -2.0, 5.0, 3.0, 0.5]),
+            "cover": np.array([10.0, 6.0, 4.0, 2.0, 4.0, 1.0, 3.0, 3.0, 1.0]),
+            "categories": [None, None, {1.0, 2.0}, *[None] * 6]}
+
+    def goes_left(node, x):
+        value, categories = x[tree["feature"][node]], tree["categories"][node]
+        return value <= tree["threshold"][node] if categories is None else value in categories
 
     def expect(node, x, known):
         if tree["left"][node] < 0:
@@ -91,32 +98,42 @@ def test_tree_shap_matches_brute_force_shapley():
         f = tree["feature"][node]
         l, r = tree["left"][node], tree["right"][node]
         if f in known:
-            return expect(l if x[f] <= tree["threshold"][node] else r, x, known)
+            return expect(l if goes_left(node, x) else r, x, known)
         c = tree["cover"]
         return (c[l] * expect(l, x, known) + c[r] * expect(r, x, known)) / c[node]
 
-    x = np.array([0.2, 0.9, 0.0])
-    phi = np.zeros(3)
-    explain.tree_shap(tree, x, phi)
+    rows = np.array([[0.2, 0.9, 0.0], [0.05, 0.9, 1.0], [0.7, 0.1, 2.0], [0.7, 0.1, 0.0]])
+    values, predictions = explain.tree_shap(tree, rows)
     n = 3
-    for i in range(n):
-        others = [j for j in range(n) if j != i]
-        exact = 0.0
-        for k in range(n):
-            for s in itertools.combinations(others, k):
-                w = math.factorial(k) * math.factorial(n - k - 1) / math.factorial(n)
-                exact += w * (expect(0, x, set(s) | {i}) - expect(0, x, set(s)))
-        assert phi[i] == pytest.approx(exact, abs=1e-12)
-
-
-def test_decision_paths_hold(spark, sf001):
-    paths = jobs.decision_paths(spark, sf001).collect()
-    by_account = {}
-    for r in paths:
-        by_account.setdefault(r.cuenta, []).append(r)
-    for steps in by_account.values():
-        steps.sort(key=lambda r: r.step)
-        assert [s.step for s in steps] == list(range(1, len(steps) + 1))
-        assert len({s.leaf_probability for s in steps}) == 1
-        for s in steps:
-            assert s.condition.startswith("NOT (") != s.went_left
+    for x, phi, prediction in zip(rows, values, predictions):
+        assert prediction == expect(0, x, {0, 1, 2})
+        for i in range(n):
+            others = [j for j in range(n) if j != i]
+            exact = 0.0
+            for k in range(n):
+                for s in itertools.combinations(others, k):
+                    w = math.factorial(k) * math.factorial(n - k - 1) / math.factorial(n)
+                    exact += w * (expect(0, x, set(s) | {i}) - expect(0, x, set(s)))
+            assert phi[i] == pytest.approx(exact, abs=1e-12)
+
+
+def test_decision_paths_hold(spark, training, accounts):
+    path = run_dir(spark, "test_paths")
+    _, model, numeric, _ = models.train_and_report(training, "decision_tree", path)
+    names = models.feature_names(model, training, numeric)
+    steps = explain.decision_paths(spark, model, f"{path}/model", numeric, names, accounts).collect()
+    inputs = {r.cuenta: dict(zip(names, r.features.toArray())) for r in
+              model.transform(models.as_model_input(accounts, numeric)).select("cuenta", "features").collect()}
+    scores = {r.cuenta: r.score for r in models.score(model, accounts, numeric).collect()}
+    numbers = {}
+    for r in steps:
+        numbers.setdefault(r.cuenta, []).append(r.step)
+        assert r.leaf_probability == pytest.approx(scores[r.cuenta], rel=1e-12)
+        condition = r.condition if r.went_left else r.condition.removeprefix("NOT (").removesuffix(")")
+        rest, value = condition.removeprefix(r.feature), inputs[r.cuenta][r.feature]
+        if rest.startswith(" <= "):
+            assert (value <= float(rest[4:])) == r.went_left
+        else:
+            assert (value in map(float, rest[5:-1].split(", "))) == r.went_left
+    assert numbers.keys() == inputs.keys()
+    assert all(sorted(n) == list(range(1, len(n) + 1)) for n in numbers.values())
