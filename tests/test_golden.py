@@ -7,7 +7,7 @@ import os
 import pytest
 
 from mulescope.operators import cleaning, ledger
-from mulescope.plans.preprocess import preprocess_run
+from mulescope.plans.preprocess import preprocess_folder, preprocess_run
 from mulescope.sources.exports import CORRUPT_COLUMN, read_export
 
 ACCOUNTS_CSV = """CUENTA;TIPO_DE_PERSONA_TIULAR;FECHA_DE_NACIMIENTO;PAIS_DE_NACIMIENTO;PAIS_DE_NACIONALIDAD_TITULAR;PAIS_RESIDENCIA_OK;PROVINCIA_OK;TIPO_DE_DOCUMENTO;OS;SALDO_31/12/2025
@@ -113,6 +113,16 @@ def test_preprocess_run_audit_and_outputs(spark, exports):
     assert header.startswith("cuenta,")
 
 
+def test_preprocess_from_raw_files(spark, tmp_path):
+    (tmp_path / "mulas.csv").write_text(ACCOUNTS_CSV, encoding="utf-8")
+    extra = "001" + ";x" * 12 + "\n"  # made up for the test: more fields than the header
+    (tmp_path / "movimientos.csv").write_text(MOVEMENTS_CSV.rstrip("\n") + "\n" + extra, encoding="utf-8")
+    out = tmp_path / "out"
+    audit = {r.stage: (r.rows_in, r.rows_out) for r in preprocess_folder(spark, str(tmp_path), str(out)).collect()}
+    assert audit["transactions_orphans"] == (9, 8) and audit["write_master"] == (4, 4)
+    assert [r.source_line for r in spark.read.parquet(str(out / "malformed")).collect()] == [11]
+
+
 def test_missing_required_column_fails(exports):
     acc, _, _ = exports
     with pytest.raises(cleaning.MissingColumnsError):
