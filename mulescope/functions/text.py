@@ -95,9 +95,9 @@ def categorize_description(col: Column, rules=CATEGORY_RULES,
                            fallback: str = FALLBACK_CATEGORY, upper_cased: bool = False) -> Column:
     """Map a description to the first category whose keyword it contains.
 
-    Pass an already upper-cased column with ``upper_cased=True`` to avoid repeating
-    the case conversion for every keyword."""
-    text = F.upper(F.coalesce(col, F.lit("")))
+    Pass an already upper-cased column without nulls with ``upper_cased=True`` to avoid
+    repeating the case conversion for every keyword."""
+    text = col if upper_cased else F.upper(F.coalesce(col, F.lit("")))
     expr = None
     for name, keywords in rules:
         cond = None

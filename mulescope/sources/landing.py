@@ -8,8 +8,6 @@ Malformed records are counted and kept aside rather than silently cut.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
