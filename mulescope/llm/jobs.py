@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mulescope.llm import (decontaminate, language_model, license_scan, line_dedup, mixing, near_dup, quality,
-                           token_records, top_k, url_filter)
+from mulescope.llm import (byte_pairs, decontaminate, language_model, license_scan, line_dedup, mixing, near_dup,
+                           quality, token_records, top_k, url_filter, vector_codes)
 from mulescope.session import run_dir
 from mulescope.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 END_ID = 2
 
 
@@ -84,3 +86,31 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return license_scan.license_labels(documents(spark, tables_dir))
+
+
+def rank_file(folder: str | None = None) -> bytes:
+    """The tokenizer's merge ranks from ``folder``, by default the one named by TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
+        return file.read()
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    ranks = rank_file()
+    tokens = byte_pairs.encode(documents(spark, tables_dir), ranks)
+    return tokens.select("doc_id", F.expr("bigint(length(ids) / 4)").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2(byte_pairs.decoded("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of 16 codebook entries for every vector, and what is lost by it."""
+    whole = F.expr("transform(embedding, x -> floor(256D * x))").alias("vector")
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    vectors = read_table(spark, tables_dir, "embeddings").where(finite).select("vec_id", "label", whole)
+    rows, codebooks = vector_codes.compress(vectors)
+    coded = rows.select("given.vec_id", "given.label", "code", "error")
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

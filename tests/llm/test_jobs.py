@@ -136,3 +136,19 @@ def test_odd_documents_keep_their_rows(spark, odd_dir, job):
 @pytest.mark.parametrize("job", ["importance_sample", "benchmark_leaks", "nearest_vectors", "url_verdicts"])
 def test_odd_tables_run(spark, odd_dir, job):
     assert getattr(jobs, job)(spark, odd_dir).count() >= 0
+
+
+def test_compressed_vectors(spark, small):
+    rows = jobs.compressed_vectors(spark, small).toPandas()
+    labels = spark.read.parquet(f"{small}/embeddings.parquet").select("vec_id", "label").toPandas()
+    rows = rows.merge(labels, on="vec_id")
+    assert len(rows) == len(labels) and rows["code"].str.fullmatch("([0-3][0-9a-f]){16}").all()
+    assert (rows.groupby("label")["error"].transform("sum") == rows["label_error"]).all()
+    assert rows["codebooks_sha256"].nunique() == 1
+
+
+def test_byte_pair_round_trip(spark, small, texts):
+    found = by_id(jobs.byte_pair_round_trip(spark, small))
+    assert found.keys() == texts.keys()
+    for doc_id, text in texts.items():
+        assert found[doc_id].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
