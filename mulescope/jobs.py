@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mulescope.operators import (cleaning, drift, evaluation, explain, features, labels, ledger,
+from mulescope.operators import (cases, cleaning, drift, evaluation, explain, features, labels, ledger,
                                  models, prepare, quality, reports)
 from mulescope.session import materialize, run_dir
 from mulescope.sources.tables import (ACCOUNT_SNAPSHOT, CASE_OUTCOMES, MOVEMENTS, RISK_SCORES,
@@ -284,6 +284,12 @@ def drift_chi2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.drift_chi2(clean_transactions(spark, tables_dir), "2024Q1")
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift of account features per quarter against 2024Q1; the features are written as a table."""
+    quarterly = write_table(drift.quarterly_features(clean_transactions(spark, tables_dir)), run_dir(spark, "quarterly_features"))
+    return drift.feature_drift(spark.read.parquet(quarterly), "2024Q1")
+
+
 def score_drift_psi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PSI of each legacy-score run against its version's first month."""
     return drift.score_drift_psi(raw_scores(spark, tables_dir))
@@ -314,6 +320,27 @@ def scale_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.scale(account_master(spark, tables_dir), method="minmax")
 
 
+# Case work -------------------------------------------------------------------------------
+
+def open_case_dossier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a reviewer needs for every open case, written as a table."""
+    dossier = cases.open_case_dossier(
+        raw_cases(spark, tables_dir), raw_scores(spark, tables_dir), latest_case_label(spark, tables_dir),
+        clean_accounts(spark, tables_dir), clean_transactions(spark, tables_dir))
+    return spark.read.parquet(write_table(dossier, run_dir(spark, "open_case_dossier")))
+
+
+def mule_detection_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money that left each confirmed mule before its case, and after the first alert."""
+    return cases.mule_detection_delay(raw_cases(spark, tables_dir), raw_scores(spark, tables_dir),
+                                      clean_transactions(spark, tables_dir))
+
+
+def daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing balance of every account and day with movements."""
+    return cases.daily_balances(clean_accounts(spark, tables_dir), clean_transactions(spark, tables_dir))
+
+
 # Models ----------------------------------------------------------------------------------
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,6 +349,19 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_table(spark, tables_dir).join(split, "cuenta")
 
 
+def case_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decided case with its account's features from before it was opened, written as a table."""
+    rows = features.case_features(clean_accounts(spark, tables_dir), clean_transactions(spark, tables_dir),
+                                  labels.decided_cases(raw_cases(spark, tables_dir)))
+    return spark.read.parquet(write_table(rows, run_dir(spark, "case_training_set")))
+
+
+def compare_with_legacy_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new model and the legacy score on the same cases, all opened after the model's training."""
+    from mulescope.plans.comparison import compare_with_legacy_score as compare
+    return compare(case_training_set(spark, tables_dir), raw_scores(spark, tables_dir))
+
+
 def _train(spark: SparkSession, tables_dir: str, kind: str, name: str):
     training = materialize(training_set(spark, tables_dir))
     return models.train_and_report(training, kind, run_dir(spark, name)) + (training,)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mulescope.functions.parse import quarter_label
 from mulescope.functions.stats import chi2_pvalue, kolmogorov_pvalue
+from mulescope.operators.features import ledger_profile
 from mulescope.operators.ordered import exact_quantiles, running_totals
 from mulescope.session import materialize
 
@@ -64,20 +65,22 @@ def ks_by_period(long: DataFrame, baseline: str) -> DataFrame:
 
 
 def psi_by_period(long: DataFrame, group: str, baselines: DataFrame, bins: int = 10,
-                  floor: float = 1e-6) -> DataFrame:
+                  floor: float = 1e-6, edge_digits: int | None = None) -> DataFrame:
     """Population stability index of every period against its group's baseline period.
 
     ``long`` has ``group``, ``period`` and ``value``; ``baselines`` maps each group to
     its baseline period (column ``base``). Edges are the baseline's exact deciles
     (duplicates removed) with open outer bins and a bin for nulls; shares are floored
-    at ``floor``. Returns ``group, period, n, psi``. Everything after the first step
+    at ``floor``. ``edge_digits`` rounds the edges, so that values of few decimals that equal an
+    interpolated edge fall on one side. Returns ``group, period, n, psi``. Everything after the first step
     works on counts per distinct value.
     """
     probs = [i / bins for i in range(1, bins)]
     counts = materialize(long.groupBy(group, "period", "value").agg(F.count(F.lit(1)).alias("c")))
     base_counts = counts.join(F.broadcast(baselines), group).where(F.col("period") == F.col("base"))
     q = exact_quantiles(base_counts, "value", probs, [group], weight="c")
-    edges = q.groupBy(group).agg(F.array_sort(F.collect_set("quantile")).alias("_edges"))
+    edge = F.col("quantile") if edge_digits is None else F.round("quantile", edge_digits)
+    edges = q.groupBy(group).agg(F.array_sort(F.collect_set(edge)).alias("_edges"))
     v = F.col("value")
     binned = counts.join(F.broadcast(edges), group, "left").withColumn(
         "_bin", F.when(v.isNull(), F.lit(-1)).otherwise(
@@ -97,6 +100,33 @@ def psi_by_period(long: DataFrame, group: str, baselines: DataFrame, bins: int =
     return totals.join(psi, [group, "period"]).select(group, "period", F.col("n").cast("long"), "psi")
 
 
+def quarterly_features(tx: DataFrame) -> DataFrame:
+    """Behaviour features of every account from each calendar quarter's movements alone."""
+    quarters = tx.where("cuenta is not null").withColumn("period", quarter_label(F.col("fecoper")))
+    return ledger_profile(quarters, ["cuenta", "period"])
+
+
+def feature_drift(quarterly: DataFrame, baseline: str, digits: int = 6) -> DataFrame:
+    """Drift of every feature of :func:`quarterly_features` in each quarter after ``baseline``.
+
+    Accounts are the observations. Both tests take all features at once, from values rounded to
+    ``digits``; an unknown value is a bin of its own for the stability index and left out of the
+    Kolmogorov-Smirnov statistic. Either is null where one side has nothing to compare.
+    """
+    names = [c for c in quarterly.columns if c not in ("cuenta", "period")]
+    long = stack_features(quarterly, F.col("period"), {name: F.round(F.col(name).cast("double"), digits) for name in names})
+    counts = long.groupBy("feature", "period").agg(F.count(F.lit(1)).alias("n_accounts"),
+                                                   F.count_if(F.col("value").isNull()).alias("n_null"))
+    baselines = counts.where(F.col("period") == baseline).select("feature", F.col("period").alias("base"))
+    psi = psi_by_period(long, "feature", baselines, edge_digits=digits + 3)
+    ks = ks_by_period(long, baseline)
+    return (counts.where(F.col("period") > baseline).join(baselines, "feature", "left")
+            .join(psi.select("feature", "period", "psi"), ["feature", "period"], "left")
+            .join(ks.select("feature", "period", "ks_stat"), ["feature", "period"], "left")
+            .select("feature", "period", "n_accounts", "n_null",
+                    F.when(F.col("base").isNotNull(), F.col("psi")).alias("psi"), "ks_stat"))
+
+
 def chi2_by_period(tx: DataFrame, period, baseline: str,
                    features=CATEGORICAL_DRIFT_FEATURES) -> DataFrame:
     """Pearson chi-square of the 2 x k table (baseline vs period counts over the k

@@ -70,6 +70,17 @@ def auc_metrics(df: DataFrame, score: str = "score", label: str = "label",
                       F.when(both, F.col("_ap") / F.col("P")).alias("pr_auc"))
 
 
+def found_at_top(df: DataFrame, key: str, partition_by: list[str], score: str = "score",
+                 label: str = "label") -> DataFrame:
+    """``n_found``: positives among each group's ``n_pos`` highest scores (ties by key)."""
+    rows = df.where(F.col(score).isNotNull()).select(
+        *partition_by, key, score, F.lit(1).alias("_one"), (F.col(label) == 1).cast("long").alias("_pos"))
+    ranked = running_totals(rows, [(score, False), (key, True)], ["_one"], partition_by)
+    positives = rows.groupBy(*partition_by).agg(F.sum("_pos").alias("_n_pos"))
+    top = (F.col("_one_cum") <= F.col("_n_pos")) & (F.col("_pos") == 1)
+    return ranked.join(positives, partition_by).groupBy(*partition_by).agg(F.count_if(top).alias("n_found"))
+
+
 def empty_safe_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """:func:`auc_metrics` that still returns one row (n = 0) for an empty input."""
     m = auc_metrics(df, score, label)

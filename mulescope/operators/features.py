@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mulescope.functions.parse import DEFAULT_AS_OF
+from mulescope.functions.parse import DEFAULT_AS_OF, age_in_years
 from mulescope.functions.text import CATEGORIES
 from mulescope.operators.ledger import credit_sum, debit_sum
-from mulescope.session import materialize
 
 # Age bands by whole years of age: (lower bound, label); the last is open-ended.
 AGE_BANDS = ((14, "14-24"), (25, "25-34"), (35, "35-44"), (45, "45-54"), (55, "55-64"),
@@ -32,19 +31,21 @@ def age_band(age):
     return F.when(age.isNotNull(), expr)
 
 
+def onboarding_columns() -> list[Column]:
+    """Age band, country mismatches and missing device fields of cleaned accounts."""
+    return [age_band(F.col("age_years")).alias("age_band"),
+            (F.col("pais_de_nacionalidad_titular") != F.col("pais_residencia_ok")).alias("residence_differs"),
+            (F.col("pais_de_nacimiento") != F.col("pais_de_nacionalidad_titular")).alias("birth_country_differs"),
+            sum(F.col(c).isNull().cast("int") for c in DEVICE_FIELDS).cast("int").alias("n_missing_device_fields")]
+
+
 def account_features(accounts: DataFrame) -> DataFrame:
     """Age band, country mismatches, missing device fields, and how many accounts share
     the same known handset brand and model (a grouped count joined back)."""
     handset = ["device_brand", "device_model"]
     sharing = (accounts.where(F.col("device_brand").isNotNull() & F.col("device_model").isNotNull())
                        .groupBy(*handset).agg(F.count(F.lit(1)).alias("n_accounts_same_device")))
-    base = accounts.select(
-        "cuenta", "device_brand", "device_model",
-        age_band(F.col("age_years")).alias("age_band"),
-        (F.col("pais_de_nacionalidad_titular") != F.col("pais_residencia_ok")).alias("residence_differs"),
-        (F.col("pais_de_nacimiento") != F.col("pais_de_nacionalidad_titular")).alias("birth_country_differs"),
-        sum(F.col(c).isNull().cast("int") for c in DEVICE_FIELDS).cast("int")
-        .alias("n_missing_device_fields"))
+    base = accounts.select("cuenta", "device_brand", "device_model", *onboarding_columns())
     out = base.join(sharing, handset, "left")
     return out.select("cuenta", "age_band", "residence_differs", "birth_country_differs",
                       "n_missing_device_fields", F.col("n_accounts_same_device").cast("long"))
@@ -58,8 +59,13 @@ def ledger_up_to(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 def transaction_features(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                          categories=CATEGORIES) -> DataFrame:
     """Pass-through ratio, credit share, category shares, amount deviation, active days."""
+    return ledger_profile(ledger_up_to(tx, as_of), ["cuenta"], categories)
+
+
+def ledger_profile(tx: DataFrame, by: list[str], categories=CATEGORIES) -> DataFrame:
+    """The columns of :func:`transaction_features` for every combination of ``by``."""
     signed = F.col("signed_amount")
-    agg = (ledger_up_to(tx, as_of).groupBy("cuenta")
+    agg = (tx.groupBy(*by)
            .agg(F.count(F.lit(1)).alias("n_transactions"),
                 F.count_if("is_credit").alias("_credits"),
                 credit_sum(signed).alias("_credit"), debit_sum(signed).alias("_debit"),
@@ -68,7 +74,7 @@ def transaction_features(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                 *[F.count_if(F.col("tx_category") == c).alias(f"_n_{c}") for c in categories]))
     n = F.col("n_transactions")
     return agg.select(
-        "cuenta", F.col("n_transactions").cast("long"),
+        *by, F.col("n_transactions").cast("long"),
         F.when(F.col("_credit") != 0, -F.col("_debit") / F.col("_credit")).alias("pass_through_ratio"),
         (F.col("_credits") / n).alias("credit_share"), "amount_stddev",
         F.col("active_days").cast("long"),
@@ -185,37 +191,95 @@ def burstiness(tx: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                     F.when(ok, (sigma - mu) / (sigma + mu)).alias("burstiness"))
 
 
-FEATURE_TABLE_COLUMNS = (
-    "cuenta", "age_band", "residence_differs", "birth_country_differs",
-    "n_missing_device_fields", "n_accounts_same_device", "n_transactions",
-    "pass_through_ratio", "credit_share", "amount_stddev", "active_days",
+def active_days(tx: DataFrame, categories=CATEGORIES) -> DataFrame:
+    """One row per account and day with movements: totals from which every behaviour feature
+    follows, the days since the previous active day, and the mean amount of the first one."""
+    amount = F.abs("efecbruto")
+    days = tx.where("cuenta is not null").groupBy("cuenta", "fecoper").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_credit").alias("credits"), F.count_if("is_debit").alias("debits"),
+        credit_sum(F.col("signed_amount")).alias("credit"), debit_sum(F.col("signed_amount")).alias("debit"),
+        F.avg(amount).alias("mean"), F.var_pop(amount).alias("variance"),
+        *[F.count_if(F.col("tx_category") == c).alias(f"n_{c}") for c in categories])
+    order = Window.partitionBy("cuenta").orderBy("fecoper")
+    return days.withColumns({"gap": F.datediff("fecoper", F.lag("fecoper").over(order)).cast("long"),
+                             "first_mean": F.first("mean").over(order)})
+
+
+def behaviour(days: DataFrame, by: str, as_of: Column, categories=CATEGORIES) -> DataFrame:
+    """All behaviour and timing features of each ``by`` from its rows of :func:`active_days`.
+
+    ``k`` movements on ``m`` days have ``k - m`` gaps of zero days and those between the days.
+    Deviations are taken from the first day's mean, which later movements don't change.
+    """
+    shift, exact = F.col("mean") - F.col("first_mean"), "decimal(38,0)"
+    agg = days.groupBy(by).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("days"), F.sum("credits").alias("credits"),
+        F.sum("credit").alias("credit"), F.sum("debit").alias("debit"),
+        F.sum(F.col("n") * shift).alias("shift"), F.sum(F.col("n") * (F.col("variance") + shift * shift)).alias("squares"),
+        F.max("fecoper").alias("last"), F.max(F.when(F.col("credits") > 0, F.col("fecoper"))).alias("last_credit"),
+        F.max(F.when(F.col("debits") > 0, F.col("fecoper"))).alias("last_debit"), F.first(as_of).alias("as_of"),
+        F.coalesce(F.sum("gap"), F.lit(0)).alias("gap_sum"),
+        F.coalesce(F.sum(F.col("gap") * F.col("gap")), F.lit(0)).alias("gap_squares"),
+        # One number for each active day at most, so its length is bounded by the calendar.
+        F.array_sort(F.collect_list("gap")).alias("gaps"), *[F.sum(f"n_{c}").alias(f"n_{c}") for c in categories])
+    n, zeros, gaps = F.col("n"), F.col("n") - F.col("days"), F.col("n") - 1
+    at = lambda i: F.when(i < zeros, F.lit(0)).otherwise(F.get("gaps", (i - zeros).cast("int")))
+    since = lambda c: F.datediff("as_of", c).cast("long")
+    # n * sum of squares - square of the sum, exact in decimal, is n^2 times the population variance.
+    spread = (gaps.cast(exact) * F.col("gap_squares") - F.col("gap_sum").cast(exact) * F.col("gap_sum")).cast("double")
+    mean, deviation, some = F.col("gap_sum") / gaps, F.sqrt(spread) / gaps, gaps > 0
+    variance = F.greatest(F.col("squares") - F.col("shift") * F.col("shift") / n, F.lit(0.0)) / (n - 1)
+    return agg.select(
+        by, n.alias("n_transactions"), F.when(F.col("credit") != 0, -F.col("debit") / F.col("credit")).alias("pass_through_ratio"),
+        (F.col("credits") / n).alias("credit_share"), F.when(n > 1, F.sqrt(variance)).alias("amount_stddev"),
+        F.col("days").alias("active_days"), *[(F.col(f"n_{c}") / n).alias(f"share_{c}") for c in categories],
+        since("last").alias("days_since_last_tx"), since("last_credit").alias("days_since_last_credit"),
+        since("last_debit").alias("days_since_last_debit"), gaps.alias("n_gaps"),
+        F.when(some, at(F.lit(0))).cast("double").alias("gap_min"), F.when(some, mean).alias("gap_mean"),
+        F.when(some, (at(F.floor((gaps - 1) / 2)) + at(F.ceil((gaps - 1) / 2))) / 2).alias("gap_median"),
+        F.when(some, at(gaps - 1)).cast("double").alias("gap_max"),
+        F.when(gaps > 1, F.sqrt(spread / (gaps * (gaps - 1)))).alias("gap_stddev"),
+        F.when((gaps > 1) & (mean + deviation != 0), (deviation - mean) / (deviation + mean)).alias("burstiness"))
+
+
+BEHAVIOUR_COLUMNS = (
+    "n_transactions", "pass_through_ratio", "credit_share", "amount_stddev", "active_days",
     *[f"share_{c}" for c in CATEGORIES],
     "days_since_last_tx", "days_since_last_credit", "days_since_last_debit",
-    "n_gaps", "gap_min", "gap_mean", "gap_median", "gap_max", "gap_stddev", "burstiness",
-    "balance_2025_12_31", "age_years", "tipo_de_persona_titular", "os", "device_brand",
-    "pais_residencia_ok")
+    "n_gaps", "gap_min", "gap_mean", "gap_median", "gap_max", "gap_stddev", "burstiness")
+ACCOUNT_INPUTS = ("age_years", "tipo_de_persona_titular", "os", "device_brand", "pais_residencia_ok")
+FEATURE_TABLE_COLUMNS = (
+    "cuenta", "age_band", "residence_differs", "birth_country_differs",
+    "n_missing_device_fields", "n_accounts_same_device", *BEHAVIOUR_COLUMNS, "balance_2025_12_31", *ACCOUNT_INPUTS)
+CASE_COLUMNS = (
+    "case_id", "cuenta", "label", "opened_at", "decided_at", "as_of", "age_band", "residence_differs",
+    "birth_country_differs", "n_missing_device_fields", *BEHAVIOUR_COLUMNS, *ACCOUNT_INPUTS)
 
 
 def feature_table(accounts: DataFrame, tx: DataFrame,
                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """One leakage-free feature row per account: account data plus every behaviour
-    feature (all joins are keyed by ``cuenta`` on per-account aggregates)."""
-    base = accounts.select("cuenta", "balance_2025_12_31", "age_years",
-                           "tipo_de_persona_titular", "os", "device_brand", "pais_residencia_ok")
-    # The as-of ledger feeds five feature groups: store its few needed columns once
-    # rather than cleaning the raw ledger once per group.
-    tx_asof = materialize(ledger_up_to(tx, as_of).select(
-        "cuenta", "fecoper", "efecbruto", "signed_amount", "is_credit", "is_debit", "tx_category"))
-    moments = gap_moments(tx_asof, as_of)
-    gaps = inter_arrival(tx_asof, as_of, moments)
-    burst = burstiness(tx_asof, as_of, moments).drop("n_gaps")
-    out = (base.join(account_features(accounts), "cuenta", "left")
-               .join(transaction_features(tx_asof, as_of), "cuenta", "left")
-               .join(recency_features(accounts, tx_asof, as_of), "cuenta", "left")
-               .join(gaps, "cuenta", "left")
-               .join(burst, "cuenta", "left"))
-    out = out.fillna(0, subset=["n_transactions", "n_gaps"])
-    return out.select(*FEATURE_TABLE_COLUMNS)
+    """One leakage-free feature row per account: account data plus every behaviour feature.
+
+    The ledger is totalled per account and day once, and all features come from those totals."""
+    known = accounts.select("cuenta", "balance_2025_12_31", *ACCOUNT_INPUTS).join(account_features(accounts), "cuenta")
+    found = behaviour(active_days(ledger_up_to(tx, as_of)), "cuenta", F.lit(as_of))
+    return known.join(found, "cuenta", "left").fillna(0, subset=["n_transactions", "n_gaps"]).select(*FEATURE_TABLE_COLUMNS)
+
+
+def case_features(accounts: DataFrame, tx: DataFrame, cases: DataFrame) -> DataFrame:
+    """One row per case of a known account, with its features as of the day before it was opened.
+
+    ``cases`` has ``case_id, cuenta, label, opened_at, decided_at``. Every case has its own as-of
+    day, and is answered from the account's totals per day up to then. Balances and shared
+    handsets are left out, as they describe a later state of the account.
+    """
+    asked = cases.withColumn("as_of", F.date_sub(F.col("opened_at").cast("date"), 1))
+    days = active_days(tx.join(asked.select("cuenta"), "cuenta", "left_semi"))
+    before = days.join(asked.select("case_id", "cuenta", "as_of"), "cuenta").where("fecoper <= as_of")
+    known = asked.join(accounts, "cuenta").withColumn("age_years", age_in_years(F.col("fecha_de_nacimiento"), F.col("as_of")))
+    known = known.select(*CASE_COLUMNS[:6], *onboarding_columns(), *ACCOUNT_INPUTS)
+    return (known.join(behaviour(before, "case_id", F.col("as_of")), "case_id", "left")
+            .fillna(0, subset=["n_transactions", "n_gaps"]).select(*CASE_COLUMNS))
 
 
 def device_sharing_groups(accounts: DataFrame, labels: DataFrame) -> DataFrame:

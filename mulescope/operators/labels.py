@@ -50,20 +50,32 @@ def current_scores(scores: DataFrame) -> DataFrame:
                                    .select("cuenta", "s.score", "s.model_version", "s.scored_at"))
 
 
+def score_before(cases: DataFrame, scores: DataFrame, key: str) -> DataFrame:
+    """``cases`` with the account's latest non-null score from on or before the opening of each.
+
+    ``key`` tells the cases apart. Ties go to the larger model version; nulls when none.
+    """
+    s = distinct_scores(scores).select(F.col("cuenta").alias("_c"), "scored_at", "model_version", "score")
+    asked = cases.select(F.col(key).alias("_key"), F.col("cuenta").alias("_account"), "opened_at")
+    before = (asked.join(s, (F.col("_account") == F.col("_c")) & (F.col("scored_at") <= F.col("opened_at")))
+                   .groupBy("_key").agg(F.max(F.struct("scored_at", "model_version", "score")).alias("s"))
+                   .select(F.col("_key").alias(key), "s.model_version", "s.scored_at", "s.score"))
+    return cases.join(before, key, "left")
+
+
 def score_asof_case(labels: DataFrame, scores: DataFrame) -> DataFrame:
-    """For each labeled account, the latest non-null score from on or before the opening
-    of its deciding case (ties to the larger model version); nulls when none."""
-    s = distinct_scores(scores).select(F.col("cuenta").alias("_c"), "scored_at",
-                                       "model_version", "score")
-    lab = labels.select("cuenta", "opened_at")
-    before = (lab.join(s, (lab["cuenta"] == s["_c"]) & (s["scored_at"] <= lab["opened_at"]))
-                 .groupBy("cuenta")
-                 .agg(F.max(F.struct("scored_at", "model_version", "score")).alias("s")))
-    return (labels.join(before, "cuenta", "left")
-                  .select("cuenta", "label", "opened_at", "decided_at",
-                          F.col("s.model_version").alias("model_version"),
-                          F.col("s.scored_at").alias("scored_at"),
-                          F.col("s.score").alias("score")))
+    """The score of each labeled account just before its deciding case was opened."""
+    return score_before(labels, scores, "cuenta").select(
+        "cuenta", "label", "opened_at", "decided_at", "model_version", "scored_at", "score")
+
+
+def decided_cases(cases: DataFrame, outcomes=DECIDING_OUTCOMES) -> DataFrame:
+    """Every decided case with its label: ``case_id, cuenta, label, opened_at, decided_at``."""
+    outcome = strip(F.col("outcome"))
+    label = F.coalesce(*[F.when(outcome == name, F.lit(value)) for name, value in outcomes.items()])
+    return cases.where(F.col("closed_at").isNotNull() & outcome.isin(list(outcomes))).select(
+        "case_id", strip(F.col("cuenta")).alias("cuenta"), label.cast("int").alias("label"), "opened_at",
+        F.col("closed_at").alias("decided_at"))
 
 
 def split_stratified(labels: DataFrame, seed: int = 42, ratios=(0.6, 0.2, 0.2),
@@ -73,13 +85,11 @@ def split_stratified(labels: DataFrame, seed: int = 42, ratios=(0.6, 0.2, 0.2),
     Accounts are ordered within their class by ``md5('<seed>:<key>')`` (ties by key);
     position ``i`` of ``n`` goes to train when ``i < floor(r1 n)``, validation when
     ``i < floor((r1 + r2) n)``, else test; ``fold = floor(folds * i / n)``. Positions come
-    from distributed running totals bucketed by the hash's first four hex digits, which
-    follow the hash order, so no class is ranked in a single task.
+    from distributed running totals, so no class is ranked in a single task.
     """
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
     df = labels.select(key, label, h.alias("_h"), F.lit(1).alias("_one"))
-    pos = running_totals(df, [("_h", True), (key, True)], ["_one"], [label],
-                         bucket_col=F.conv(F.substring("_h", 1, 4), 16, 10).cast("int"))
+    pos = running_totals(df, [("_h", True), (key, True)], ["_one"], [label])
     sizes = labels.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     pos = pos.join(F.broadcast(sizes), label).withColumn("_i", F.col("_one_cum") - 1)
     cut1 = F.floor(F.lit(ratios[0]) * F.col("_n"))

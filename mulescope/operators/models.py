@@ -39,6 +39,12 @@ def input_columns(df: DataFrame, exclude=ID_COLUMNS) -> tuple[list[str], list[st
     return numeric, text
 
 
+def case_examples(cases: DataFrame) -> DataFrame:
+    """Rows of a per-case training set as training input: its features, the label and one split."""
+    return cases.drop("case_id", "opened_at", "decided_at", "as_of").withColumns(
+        {"split": F.lit("train"), "fold": F.lit(0)})
+
+
 def as_model_input(df: DataFrame, numeric: list[str]) -> DataFrame:
     """Cast numeric and boolean inputs to double (the imputer's input type)."""
     return df.withColumns({c: F.col(c).cast("double") for c in numeric})

@@ -3,16 +3,14 @@
 A window ordered over a whole table (or a whole low-cardinality group, such as a
 binary label) runs in a single task. Instead:
 
-1. cut the ordering value into ranges with approximate quantiles (boundaries are a
-   small table: groups x buckets);
-2. give each row its range by value, so tied values share a range;
-3. total each range and turn the totals into exclusive offsets (a window over the
-   small table of ranges);
-4. add the offset to a running sum computed inside each range.
-
-The result is exact whatever boundaries the quantile sketch picks; the boundaries only
-decide how evenly work spreads. Callers aggregate to one row per distinct order key
-first (counts per value), which keeps heavily tied values to one row.
+1. range-partition the rows by group and order key, and write them with the number of
+   their partition, which grows along the order;
+2. total each partition and turn the totals into exclusive offsets (a window over one row
+   per partition and group);
+3. add the offset to a running sum computed inside each partition.
+
+Spark samples the whole order key to choose the ranges, so a value that many rows share is
+spread over partitions by the columns after it. The result is exact whatever ranges it picks.
 """
 
 from __future__ import annotations
@@ -20,10 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def default_buckets(df: DataFrame) -> int:
-    """Ranges per group: a few for every shuffle partition."""
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from mulescope.session import store
 
 
 def _sort_col(name: str, ascending: bool) -> Column:
@@ -31,54 +26,25 @@ def _sort_col(name: str, ascending: bool) -> Column:
 
 
 def running_totals(df: DataFrame, order: list[tuple[str, bool]], sums: list[str],
-                   partition_by: list[str] | tuple = (), buckets: int | None = None,
-                   suffix: str = "_cum", bucket_col: Column | None = None) -> DataFrame:
-    """Add ``<c><suffix>``: the sum of ``c`` over rows up to and including this one.
+                   partition_by: list[str] | tuple = ()) -> DataFrame:
+    """Add ``<c>_cum``: the sum of ``c`` over rows up to and including this one.
 
     ``order`` is a list of ``(column, ascending)``; the full order key should be unique
-    within a partition (aggregate ties first) so that the running sum is well defined.
-    The first order column must be non-null and numeric, unless ``bucket_col`` gives a
-    range id that is non-decreasing along the order (for example a hash prefix).
+    within a group (aggregate ties first) so that the running sum is well defined. Rows
+    with a null group are left out. The rows are written once when this is called.
     """
     part = list(partition_by)
-    grouped = bool(part)
-    if not grouped:
-        df = df.withColumn("_grp", F.lit(0))
-        part = ["_grp"]
-    first, first_asc = order[0]
-    if bucket_col is None:
-        buckets = buckets or default_buckets(df)
-        probs = [i / buckets for i in range(1, buckets)]
-        sketch = F.percentile_approx(F.col(first).cast("double"), probs, 1000)
-        if grouped:
-            bounds = df.groupBy(*part).agg(sketch.alias("_bounds"))
-            df = df.join(bounds, on=part, how="inner")
-        else:
-            edges = df.agg(sketch).first()[0] or []
-            df = df.withColumn("_bounds", F.array(*[F.lit(float(e)) for e in edges])
-                               .cast("array<double>"))
-        v = F.col(first).cast("double")
-        if first_asc:
-            bucket = F.size(F.filter("_bounds", lambda b: b < v))
-        else:
-            bucket = F.size(F.filter("_bounds", lambda b: b > v))
-        df = df.withColumn("_bucket", bucket).drop("_bounds")
-    else:
-        df = df.withColumn("_bucket", bucket_col)
-    totals = df.groupBy(*part, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
-    w_off = (Window.partitionBy(*part).orderBy("_bucket")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*part, "_bucket", *[
-        F.coalesce(F.sum(f"_tot_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sums])
-    df = df.join(offsets, on=[*part, "_bucket"], how="inner")
-    w = (Window.partitionBy(*part, "_bucket")
-         .orderBy(*[_sort_col(c, asc) for c, asc in order])
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = df.withColumns({f"{c}{suffix}": F.sum(c).over(w) + F.col(f"_off_{c}") for c in sums})
-    out = out.drop("_bucket", *[f"_off_{c}" for c in sums])
-    if not grouped:
-        out = out.drop("_grp")
-    return out
+    keys = [_sort_col(c, asc) for c, asc in order]
+    # The number of a partition is only fixed once the rows are stored with it.
+    ranged = store(df.repartitionByRange(*part, *keys).withColumn("_range", F.spark_partition_id()), "ranges")
+    group = [*part, "_range"]
+    earlier = Window.partitionBy(*part).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*group).agg(*[F.sum(c).alias(f"_off_{c}") for c in sums]).select(
+        *group, *[F.coalesce(F.sum(f"_off_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}") for c in sums])
+    inside = Window.partitionBy(*group).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged.join(offsets, group).withColumns(
+        {f"{c}_cum": F.sum(c).over(inside) + F.col(f"_off_{c}") for c in sums})
+    return out.drop("_range", *[f"_off_{c}" for c in sums])
 
 
 def value_counts(df: DataFrame, value: str, partition_by=(), weight: str | None = None) -> DataFrame:
@@ -89,7 +55,7 @@ def value_counts(df: DataFrame, value: str, partition_by=(), weight: str | None
 
 
 def exact_quantiles(df: DataFrame, value: str, probs, partition_by=(),
-                    buckets: int | None = None, weight: str | None = None) -> DataFrame:
+                    weight: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolating linearly between order
     statistics at position ``p * (n - 1)`` (0-based); nulls are ignored.
 
@@ -104,7 +70,7 @@ def exact_quantiles(df: DataFrame, value: str, probs, partition_by=(),
         df = df.withColumn("_grp", F.lit(0))
         part = ["_grp"]
     counts = value_counts(df, value, part, weight)
-    cum = running_totals(counts, [(value, True)], ["_n"], part, buckets)
+    cum = running_totals(counts, [(value, True)], ["_n"], part)
     cum = cum.withColumn("_before", F.col("_n_cum") - F.col("_n"))
     totals = counts.groupBy(*part).agg(F.sum("_n").alias("_total"))
     prob_rows = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")

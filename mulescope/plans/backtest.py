@@ -3,13 +3,15 @@ lived it.
 
 For each quarter ``q`` (in order), with ``as_of`` the day before ``q`` starts:
 
-1. features of every account are computed from the ledger up to ``as_of`` only;
-2. accounts whose label was decided during ``q`` are scored with the current model and
+1. accounts whose label was decided during ``q`` are scored with the current model and
    the quarter's ROC area and average precision are recorded;
-3. the population stability index of all accounts' scores against the scores when the
-   model was trained is recorded; when it exceeds ``psi_limit`` (or no model exists
-   yet), a new model is trained for the next quarters on accounts decided in the
-   trailing ``train_quarters`` quarters before ``q``, with their features as of ``as_of``.
+2. the population stability index of all accounts' scores, from the ledger up to ``as_of``,
+   against the scores when the model was trained is recorded; when it exceeds ``psi_limit``
+   (or no model exists yet), a new model is trained for the next quarters on accounts decided
+   in the trailing ``train_quarters`` quarters before ``q``.
+
+A decided account is learned from and judged by its features as of the day before its case was
+opened, so what a case brings about, such as a blocked account, never counts.
 
 The loop runs over a handful of quarters on the driver; every step inside is a
 distributed Spark job, and only model parameters and one metrics row per quarter reach
@@ -79,7 +81,8 @@ def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFram
     Every label is evaluated in exactly one quarter; no label gives no rows. ``score_psi`` is the
     drift measured before any retraining, null while there is no model.
     """
-    labels = materialize(labels.where("decided_at is not null").select("cuenta", "label", "decided_at"))
+    labels = materialize(features.case_features(accounts, tx, labels.where("decided_at is not null").select(
+        "case_id", "cuenta", "label", "opened_at", "decided_at")))
     first, last = labels.agg(F.min("decided_at").cast("date"), F.max("decided_at").cast("date")).first()
     if first is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
@@ -102,8 +105,7 @@ def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFram
             window_start = shift_quarters(start, -train_quarters)
             train_labels = labels.where((F.col("decided_at") >= F.lit(window_start))
                                         & (F.col("decided_at") < F.lit(start)))
-            training = (feats.join(train_labels.select("cuenta", "label"), "cuenta")
-                             .withColumn("split", F.lit("train")).withColumn("fold", F.lit(0)))
+            training = models.case_examples(train_labels)
             classes = training.select("label").distinct().count()
             if classes == 2:
                 model, numeric, _ = models.fit(training, kind)
@@ -113,8 +115,7 @@ def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFram
                 retrained = True
         evaluated = labels.where((F.col("decided_at") >= F.lit(start)) & (F.col("decided_at") < F.lit(end)))
         if model is not None:
-            scored = models.score(model, feats.join(evaluated.select("cuenta", "label"), "cuenta"), numeric)
-            m = empty_safe_auc(scored).first()
+            m = empty_safe_auc(models.score(model, evaluated, numeric)).first()
         else:
             m = {"n": evaluated.count(), "n_pos": evaluated.where("label = 1").count(),
                  "roc_auc": None, "pr_auc": None}
