@@ -81,8 +81,9 @@ def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFram
     Every label is evaluated in exactly one quarter; no label gives no rows. ``score_psi`` is the
     drift measured before any retraining, null while there is no model.
     """
-    labels = materialize(features.case_features(accounts, tx, labels.where("decided_at is not null").select(
-        "case_id", "cuenta", "label", "opened_at", "decided_at")))
+    labels = materialize(labels.where("decided_at is not null")
+                         .select("case_id", "cuenta", "label", "opened_at", "decided_at"))
+    cases = materialize(features.case_features(accounts, tx, labels))
     first, last = labels.agg(F.min("decided_at").cast("date"), F.max("decided_at").cast("date")).first()
     if first is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
@@ -103,8 +104,8 @@ def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFram
             psi = _score_psi(train_scores, now_scores)
         if model is None or (psi is not None and psi > psi_limit):
             window_start = shift_quarters(start, -train_quarters)
-            train_labels = labels.where((F.col("decided_at") >= F.lit(window_start))
-                                        & (F.col("decided_at") < F.lit(start)))
+            train_labels = cases.where((F.col("decided_at") >= F.lit(window_start))
+                                       & (F.col("decided_at") < F.lit(start)))
             training = models.case_examples(train_labels)
             classes = training.select("label").distinct().count()
             if classes == 2:
@@ -113,10 +114,11 @@ def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFram
                 n_train = training.count()
                 train_scores = materialize(models.score(model, feats, numeric).select("cuenta", "score"))
                 retrained = True
-        evaluated = labels.where((F.col("decided_at") >= F.lit(start)) & (F.col("decided_at") < F.lit(end)))
+        decided_now = (F.col("decided_at") >= F.lit(start)) & (F.col("decided_at") < F.lit(end))
         if model is not None:
-            m = empty_safe_auc(models.score(model, evaluated, numeric)).first()
+            m = empty_safe_auc(models.score(model, cases.where(decided_now), numeric)).first()
         else:
+            evaluated = labels.where(decided_now)
             m = {"n": evaluated.count(), "n_pos": evaluated.where("label = 1").count(),
                  "roc_auc": None, "pr_auc": None}
         results.append((f"{year}Q{q}", as_of, model_as_of, retrained, n_train, int(m["n"]),

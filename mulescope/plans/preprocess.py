@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from mulescope.functions.parse import DEFAULT_AS_OF
 from mulescope.operators import cleaning, ledger
 from mulescope.session import store
-from mulescope.sources.exports import CORRUPT_COLUMN, read_export
+from mulescope.sources.exports import read_export, split_malformed
 from mulescope.sources.tables import read_written, write_table
 
 AUDIT_SCHEMA = "stage string, rows_in bigint, rows_out bigint"
@@ -68,15 +68,14 @@ def preprocess_run(spark: SparkSession, raw_accounts: DataFrame, raw_movements:
 def preprocess_folder(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet",
                       as_of: dt.date = DEFAULT_AS_OF, accounts_file: str = "mulas.csv",
                       movements_file: str = "movimientos.csv") -> DataFrame:
-    """Run the job on the two export files in ``raw_dir`` and return the audit.
+    """Run the job on the two exports in ``raw_dir`` and return the audit.
 
-    Records with too many fields are written to ``malformed`` and take no further part.
+    An export is one file, or a folder of files that each have the header. Records with too many
+    fields are written to ``malformed`` and take no further part; those with too few stay.
     """
-    # Stored once, as every stage would parse the files again, each in a single task.
-    accounts, movements = (store(read_export(spark, os.path.join(raw_dir, name), None), "export")
-                           for name in (accounts_file, movements_file))
-    malformed = [df.where(F.col(CORRUPT_COLUMN).isNotNull()).select("source_file", "source_line", CORRUPT_COLUMN)
-                 for df in (accounts, movements)]
-    write_table(malformed[0].union(malformed[1]), os.path.join(out_dir, "malformed"), fmt)
-    whole = [df.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN) for df in (accounts, movements)]
-    return preprocess_run(spark, *whole, out_dir, fmt, as_of)
+    # Stored once, as every stage would parse the files again.
+    exports = [store(read_export(spark, os.path.join(raw_dir, name), None), "export")
+               for name in (accounts_file, movements_file)]
+    (accounts, bad_accounts), (movements, bad_movements) = map(split_malformed, exports)
+    write_table(bad_accounts.union(bad_movements), os.path.join(out_dir, "malformed"), fmt)
+    return preprocess_run(spark, accounts, movements, out_dir, fmt, as_of)

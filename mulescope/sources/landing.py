@@ -3,7 +3,7 @@
 The landing table is Parquet partitioned by extract month; the set of files already
 landed is read from its ``source_file`` column (one small dictionary-encoded column),
 and a file offered again (a redelivery, or the same file in two folders) is skipped.
-Malformed records are counted and kept aside rather than silently cut.
+Records with too many fields are counted and kept aside, not landed cut short.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mulescope.sources.exports import CORRUPT_COLUMN, MOVEMENT_EXPORT_COLUMNS, read_export
+from mulescope.session import store
+from mulescope.sources.exports import MOVEMENT_EXPORT_COLUMNS, read_export, split_malformed
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -50,19 +51,14 @@ def land_exports(spark: SparkSession, folder: str, landing_path: str,
               "files_skipped": len(files) - len(chosen), "rows_landed": 0, "malformed": 0}
     if not chosen:
         return report
-    raw = read_export(spark, sorted(chosen.values()), columns)
-    raw = raw.persist()
-    counts = raw.agg(F.count(F.lit(1)).alias("n"),
-                     F.count_if(F.col(CORRUPT_COLUMN).isNotNull()).alias("bad")).first()
-    report["rows_landed"], report["malformed"] = int(counts["n"]), int(counts["bad"])
+    raw = store(read_export(spark, sorted(chosen.values()), columns), "landing")
+    good, malformed = split_malformed(raw)
+    report["rows_landed"], report["malformed"] = good.count(), malformed.count()
     if report["malformed"]:
-        (raw.where(F.col(CORRUPT_COLUMN).isNotNull())
-            .select("source_file", "source_line", CORRUPT_COLUMN)
-            .write.mode("append").parquet(landing_path.rstrip("/") + "_malformed"))
+        malformed.write.mode("append").parquet(landing_path.rstrip("/") + "_malformed")
     month = F.regexp_extract("source_file", r"(\d{6})\d{2}", 1)
-    (raw.select(*columns, "source_line", "source_file", month.alias("extract_month"))
-        .write.mode("append").partitionBy("extract_month").parquet(landing_path))
-    raw.unpersist()
+    (good.select(*columns, "source_line", "source_file", month.alias("extract_month"))
+         .write.mode("append").partitionBy("extract_month").parquet(landing_path))
     return report
 
 

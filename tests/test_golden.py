@@ -9,6 +9,7 @@ import pytest
 from mulescope.operators import cleaning, ledger
 from mulescope.plans.preprocess import preprocess_folder, preprocess_run
 from mulescope.sources.exports import CORRUPT_COLUMN, read_export
+from mulescope.sources.landing import land_exports, read_landing
 
 ACCOUNTS_CSV = """CUENTA;TIPO_DE_PERSONA_TIULAR;FECHA_DE_NACIMIENTO;PAIS_DE_NACIMIENTO;PAIS_DE_NACIONALIDAD_TITULAR;PAIS_RESIDENCIA_OK;PROVINCIA_OK;TIPO_DE_DOCUMENTO;OS;SALDO_31/12/2025
 001;FISICA;19851231;ESPAÑA;ESPAÑA;ESPAÑA;  LA   RIOJA ;NF-DNI;No Info;100.50
@@ -115,11 +116,12 @@ def test_preprocess_run_audit_and_outputs(spark, exports):
 
 def test_preprocess_from_raw_files(spark, tmp_path):
     (tmp_path / "mulas.csv").write_text(ACCOUNTS_CSV, encoding="utf-8")
-    extra = "001" + ";x" * 12 + "\n"  # made up for the test: more fields than the header
+    # Made up for the test: a record with more fields than the header and one with fewer.
+    extra = "001" + ";x" * 12 + "\n002;20251203\n"
     (tmp_path / "movimientos.csv").write_text(MOVEMENTS_CSV.rstrip("\n") + "\n" + extra, encoding="utf-8")
     out = tmp_path / "out"
     audit = {r.stage: (r.rows_in, r.rows_out) for r in preprocess_folder(spark, str(tmp_path), str(out)).collect()}
-    assert audit["transactions_orphans"] == (9, 8) and audit["write_master"] == (4, 4)
+    assert audit["transactions_orphans"] == (10, 9) and audit["write_master"] == (4, 4)
     assert [r.source_line for r in spark.read.parquet(str(out / "malformed")).collect()] == [11]
 
 
@@ -127,3 +129,29 @@ def test_missing_required_column_fails(exports):
     acc, _, _ = exports
     with pytest.raises(cleaning.MissingColumnsError):
         cleaning.clean_accounts(acc.drop("PROVINCIA_OK"))
+
+
+def test_landing_keeps_short_records_and_sets_long_ones_aside(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "movs_20250101_001.csv").write_text('A;B;C\n1;2;3\n4;5\n6;7;8;9\n"x;y";"a""b";\n', encoding="utf-8")
+    table = f"file://{tmp_path}/landed"
+    report = land_exports(spark, f"file://{tmp_path}/in", table, ["A", "B", "C"])
+    assert (report["rows_landed"], report["malformed"]) == (3, 1)
+    rows = read_landing(spark, table, ["A", "B", "C"]).orderBy("source_line").collect()
+    assert [tuple(row)[:3] + (row.source_line,) for row in rows] == [
+        ("1", "2", "3", 2), ("4", "5", None, 3), ("x;y", 'a"b', None, 5)]
+
+
+@pytest.mark.parametrize("field", ["plain", '"two\nlines"'])
+def test_large_file_is_numbered_by_many_tasks(spark, tmp_path, field):
+    path = tmp_path / "big.csv"
+    path.write_text("A;B\n" + "".join(f"{i};{field}\n" for i in range(5000)), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        rows = read_export(spark, f"file://{path}", ["A", "B"])
+        assert [(int(r.A), r.source_line) for r in rows.orderBy("source_line").collect()] == [(i, i + 2) for i in range(5000)]
+        parts = spark.read.text(f"file://{path}").rdd.getNumPartitions()
+        assert parts > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

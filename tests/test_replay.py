@@ -64,8 +64,8 @@ def test_backtest_covers_every_label(spark, sf001):
     accounts = jobs.clean_accounts(spark, sf001).limit(30)
     tx = jobs.clean_transactions(spark, sf001).join(accounts.select("cuenta"), "cuenta", "left_semi").limit(200)
     days = [dt.datetime(2023, 11, 5), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 31, 23)]
-    labels = spark.createDataFrame([(str(i), 0, day) for i, day in enumerate(days)],
-                                   "cuenta string, label int, decided_at timestamp_ntz")
+    labels = spark.createDataFrame([(i, str(i), 0, day, day) for i, day in enumerate(days)],
+                                   "case_id bigint, cuenta string, label int, opened_at timestamp_ntz, decided_at timestamp_ntz")
     rows = backtest.walk_forward_backtest(spark, accounts, tx, labels).collect()
     assert [(row.quarter, row.n_eval) for row in rows] == [("2023Q4", 1), ("2024Q1", 2)]
 
