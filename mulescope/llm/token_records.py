@@ -158,13 +158,13 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_token_records(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
-                        file_records: int = FILE_RECORDS) -> DataFrame:
+                        file_records: int = FILE_RECORDS, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into records under ``path`` and return their index.
 
     ``tokenizer_json`` is the content of a byte-level BPE tokenizer file. Every document ends
     with ``end_id``; a null or empty text is just that. Documents are in ascending doc_id, null
     first; rows that repeat a doc_id are records of their own, in no set order. An empty table
-    gives no records. Other columns are ignored. A file holds at most ``file_records`` records, as
+    gives no records. ``order`` names other columns to order them by. Further columns are ignored. A file holds at most ``file_records`` records, as
     whole files are read back.
 
     The index is made by reading all files back and checking them. It has one row per record:
@@ -172,16 +172,18 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_json: str, end_id:
     ``ids_crc32`` (of the ids as little-endian 32-bit integers).
     """
     spark = docs.sparkSession
-    in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (in_order.mapInPandas(_framed(tokenizer_json, end_id), "frame binary")
+    in_order = docs.select("doc_id", "text", *(F.col(name).alias(f"_{i}") for i, name in enumerate(order)))
+    keys = in_order.columns[2:]
+    in_order = in_order.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    (in_order.select("doc_id", "text").mapInPandas(_framed(tokenizer_json, end_id), "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", "\n")
      .option("maxRecordsPerFile", file_records).text(f"{path}/records"))
     _files(spark, path).select("path", "content").mapInPandas(_indexed, INDEX_COLUMNS).write.parquet(f"{path}/scan")
     found = spark.read.parquet(f"{path}/scan")
-    # One row per file, in the order of their documents; a struct of null is the smallest.
-    doc_id = F.struct("doc_id")
-    files = found.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min(doc_id).alias("first"), F.max(doc_id).alias("last"))
-    order = Window.orderBy("first", "last", "file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file. The writer numbers files by partition, and again within one.
+    number = lambda pattern: F.regexp_extract("file", pattern, 1).cast("long")
+    files = found.groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    order = Window.orderBy(number(r"part-(\d+)-[^/]*$"), number(r"-c(\d+)[^/-]*$")).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("earlier"))
     (found.join(files, "file").select("file", "offset", "length", "doc_id", (F.col("earlier") + F.col("before"))
                                       .alias("start"), "n_tokens", "ids_crc32").write.parquet(f"{path}/index"))
