@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mulescope.functions.parse import DEFAULT_AS_OF
-from mulescope.operators.labels import current_scores, decided_cases, strip
+from mulescope.operators.cleaning import CLEAN_ACCOUNTS_CTE, CLEAN_TRANSACTIONS_CTE
+from mulescope.operators.evaluation import CURRENT_SCORES_CTE
+from mulescope.operators.labels import LATEST_CASE_LABEL_CTE, current_scores, decided_cases, strip
 from mulescope.operators.ledger import credit_sum, debit_sum
 from mulescope.session import store
 
@@ -95,3 +97,59 @@ def daily_balances(accounts: DataFrame, tx: DataFrame, balance_day: dt.date = DE
     moved = days.withColumn("moved", so_far - at_balance_day)
     return moved.join(known, "cuenta", "left").select("cuenta", "day", F.round("net_flow", 2).alias("net_flow"),
                                                       F.round(F.col("known") + F.col("moved"), 2).alias("balance"))
+
+
+# Expected-result SQL (DuckDB dialect), brute force over the raw tables as views.
+LINES_CTE = f"""{CLEAN_ACCOUNTS_CTE},
+{CLEAN_TRANSACTIONS_CTE},
+lines AS (SELECT DISTINCT ON (source_file, source_line) * FROM clean_transactions WHERE cuenta IS NOT NULL)"""
+
+DAILY_BALANCES_SQL = f"""WITH {LINES_CTE},
+days AS (SELECT cuenta, fecoper AS day, sum(signed_amount) AS net_flow FROM lines GROUP BY ALL)
+SELECT d.cuenta, d.day, round(d.net_flow, 2) AS net_flow, round(a.balance_2025_12_31
+  - coalesce((SELECT sum(x.net_flow) FROM days x
+              WHERE x.cuenta = d.cuenta AND x.day > d.day AND x.day <= DATE '2025-12-31'), 0)
+  + coalesce((SELECT sum(x.net_flow) FROM days x
+              WHERE x.cuenta = d.cuenta AND x.day <= d.day AND x.day > DATE '2025-12-31'), 0), 2) AS balance
+FROM days d LEFT JOIN clean_accounts a USING (cuenta)"""
+
+MULE_DETECTION_DELAY_SQL = f"""WITH {LINES_CTE},
+mules AS (
+  SELECT DISTINCT ON (trim(cuenta)) trim(cuenta) AS cuenta, case_id, opened_at FROM case_outcomes
+  WHERE closed_at IS NOT NULL AND trim(outcome) = 'MULA' ORDER BY trim(cuenta), opened_at, case_id),
+alerted AS (
+  SELECT m.*, (SELECT min(scored_at) FROM risk_scores s
+               WHERE s.cuenta = m.cuenta AND s.score >= 0.5 AND s.scored_at <= m.opened_at) AS first_alert_at
+  FROM mules m),
+lost AS (SELECT m.cuenta, l.fecoper, l.signed_amount, m.first_alert_at FROM alerted m JOIN lines l
+         ON l.cuenta = m.cuenta AND l.fecoper < CAST(m.opened_at AS DATE) AND l.signed_amount < 0)
+SELECT a.*, date_diff('day', CAST(first_alert_at AS DATE), CAST(opened_at AS DATE)) AS lead_days,
+  coalesce((SELECT sum(signed_amount) FROM lost l WHERE l.cuenta = a.cuenta), 0.0) AS total_debit,
+  coalesce((SELECT sum(signed_amount) FROM lost l WHERE l.cuenta = a.cuenta
+            AND l.fecoper > CAST(l.first_alert_at AS DATE)), 0.0) AS avoidable_debit
+FROM alerted a"""
+
+OPEN_CASE_DOSSIER_SQL = f"""WITH {LINES_CTE},
+{LATEST_CASE_LABEL_CTE},
+{CURRENT_SCORES_CTE},
+opened AS (SELECT case_id, trim(cuenta) AS cuenta, opened_at, origin FROM case_outcomes WHERE closed_at IS NULL),
+recent AS (SELECT o.case_id, l.* FROM opened o JOIN lines l
+           ON l.cuenta = o.cuenta AND l.fecoper >= CAST(o.opened_at AS DATE) - 90),
+flows AS (
+  SELECT case_id, count(*) AS n_transactions, coalesce(sum(signed_amount) FILTER (WHERE signed_amount > 0), 0) AS total_credit,
+    coalesce(sum(signed_amount) FILTER (WHERE signed_amount < 0), 0) AS total_debit,
+    list(row(fecoper, signed_amount, desmovefec, tx_category)
+         ORDER BY abs(efecbruto) DESC, fecoper DESC, source_file, source_line)[1:10] AS largest_movements
+  FROM recent GROUP BY case_id),
+shared AS (
+  SELECT o.case_id, list(m.cuenta ORDER BY m.cuenta) AS handset_mules
+  FROM opened o JOIN clean_accounts a ON a.cuenta = o.cuenta
+  JOIN clean_accounts m ON m.device_name = a.device_name AND m.device_brand = a.device_brand
+    AND m.device_model = a.device_model AND m.cuenta <> a.cuenta
+  JOIN latest_case_label l ON l.cuenta = m.cuenta AND l.label = 1 GROUP BY o.case_id)
+SELECT o.case_id, o.cuenta, o.opened_at, o.origin, s.score, l.label AS last_label,
+  coalesce(f.n_transactions, 0) AS n_transactions, coalesce(f.total_credit, 0.0) AS total_credit,
+  coalesce(f.total_debit, 0.0) AS total_debit, coalesce(f.largest_movements, []) AS largest_movements,
+  coalesce(h.handset_mules, []) AS handset_mules
+FROM opened o LEFT JOIN current_scores s ON s.cuenta = o.cuenta LEFT JOIN latest_case_label l ON l.cuenta = o.cuenta
+LEFT JOIN flows f ON f.case_id = o.case_id LEFT JOIN shared h ON h.case_id = o.case_id"""

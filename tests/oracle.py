@@ -31,6 +31,8 @@ def _norm(v, digits):
         return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, bool):
