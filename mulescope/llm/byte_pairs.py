@@ -29,7 +29,8 @@ NONE = np.iinfo(np.int64).max
 SHORT_BYTES = 64
 CELLS = 1 << 19
 GROUP_CHARS = 1_000_000
-MEMO_UNITS = 400_000
+MEMO_UNITS = 300_000
+SLICE_ROWS = 1000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -230,8 +231,10 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = PATTERN) -> DataFra
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(read_ranks(rank_file), pattern)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "ids": list(encoder.encode_all(text or "" for text in batch["text"]))})
+            for at in range(0, len(batch), SLICE_ROWS):  # so that few ids are in memory at once
+                part = batch.iloc[at:at + SLICE_ROWS]
+                yield pd.DataFrame({"doc_id": part["doc_id"],
+                                    "ids": list(encoder.encode_all(text or "" for text in part["text"]))})
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {doc_id}, ids binary")
