@@ -2,8 +2,9 @@
 
 Every run of k words of a document that also stands in a template is a hit; the difference of
 both positions is the hit's diagonal. Hits of one copy of the template lie on one diagonal, or on
-neighbouring ones where words were added or left out. So hits are counted per diagonal, close
-diagonals are merged into a span, and a span counts if enough of the template's runs voted.
+neighbouring ones where words were added or left out. So hits are gathered per diagonal, and close
+diagonals are merged into a candidate. A candidate is then verified: enough of the template's runs
+must stand in it in the template's order, each counted once, without too much text in between.
 
 Short phrases are templates of their own that must match whole.
 """
@@ -44,11 +45,18 @@ NOTICES = {
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
            "is hereby granted",
+    "boost": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+             "software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, "
+             "display, distribute, execute, and transmit the Software",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors "
+            "be held liable for any damages arising from the use of this software.",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+                 "modify, publish, use, compile, sell, or distribute this software",
 }
 
 PHRASE_RUN = 2
 NOTICE_RUN = 4
-NEAR_DIAGONALS = 8
+MOST_EXTRA = 40  # words between two parts of a notice, such as a page's footer and header
 LEAST_SHARE = 0.6
 
 
@@ -88,13 +96,42 @@ def _hits(known: np.ndarray):
     return scan
 
 
+def best_chain(at: np.ndarray, place: np.ndarray, most_extra: int = MOST_EXTRA) -> tuple[int, int, int]:
+    """Runs in the longest chain of hits in template order, and the position of its first and last.
+
+    ``at`` (ascending) are positions in the text, ``place`` those in the template. Between two
+    hits the text may hold at most ``most_extra`` words more than the template.
+    """
+    runs, start = np.ones(len(at), dtype=np.int64), at.copy()
+    reach = np.searchsorted(at, at - (place.max() + most_extra))
+    for i in range(1, len(at)):
+        before = slice(reach[i], i)
+        apart, step = at[i] - at[before], place[i] - place[before]
+        length = np.where((apart > 0) & (step > 0) & (apart <= step + most_extra), runs[before], 0)
+        if length.any():
+            best = len(length) - 1 - int(length[::-1].argmax())  # the nearest of equally long chains
+            runs[i], start[i] = length[best] + 1, start[before][best]
+    end = int(runs.argmax())
+    return int(runs[end]), int(start[end]), int(at[end])
+
+
+def _verified(candidates: pd.Series) -> pd.DataFrame:
+    """The best chain of each candidate, given as its sorted hits (position, place)."""
+    chains = []
+    for hits in candidates:
+        pairs = np.array([(hit["at"], hit["place"]) for hit in hits], dtype=np.int64)
+        chains.append(best_chain(pairs[:, 0], pairs[:, 1]))
+    return pd.DataFrame(chains, columns=["found", "first", "last"])
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None,
                   least_share: float = LEAST_SHARE) -> tuple[DataFrame, DataFrame]:
     """Documents and the license spans in them.
 
     The first table has one row per row of ``docs`` (doc_id, text): ``row`` (its number),
     ``doc_id`` and ``n_words``. The second has ``row, template, label, whole, first, last, share``:
-    the first and last word of a span and the share of the template's runs found in it. Words are
+    the first and last word of a span and the share of the template's runs found in it. Copies of
+    a notice that follow each other closely give one span, that of the most complete copy. Words are
     runs of digits, letters and non-ASCII characters, with A-Z in lower case. Null is the empty
     text, which has no words and no spans; repeated rows are scanned each on its own.
     """
@@ -106,21 +143,27 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None,
         .withColumn("row", F.monotonically_increasing_id()), "licenses")
     votes = (scanned.select("row", F.explode("hits").alias("hit")).select("row", "hit.at", "hit.run")
              .join(F.broadcast(templates), "run"))
-    diagonals = (votes.withColumn("diagonal", F.col("at") - F.col("place"))
-                 .groupBy("row", "template", "label", "whole", "runs", "diagonal")
-                 .agg(F.count_distinct("place").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")))
-    phrases = diagonals.where("whole and votes = runs").select(
-        "row", "template", "label", "whole", "first", F.expr(f"last + {PHRASE_RUN - 1}").alias("last"),
-        F.lit(1.0).alias("share"))
+    votes = votes.withColumn("diagonal", F.col("at") - F.col("place"))
+    template = ["row", "template", "label", "whole", "runs"]
+    phrases = (votes.where("whole").groupBy(*template, "diagonal")
+               .agg(F.count_distinct("place").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+               .where("votes = runs")
+               .select("row", "template", "label", "whole", "first", F.expr(f"last + {PHRASE_RUN - 1}").alias("last"),
+                       F.lit(1.0).alias("share")))
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
-    spans = (diagonals.where("not whole").withColumn("_new", (F.coalesce(gap, F.lit(1 << 30)) > NEAR_DIAGONALS).cast("int"))
-             .withColumn("_span", F.sum("_new").over(in_order))
-             .groupBy("row", "template", "label", "whole", "runs", "_span")
-             .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
-             .withColumn("share", F.least(F.col("votes") / F.col("runs"), F.lit(1.0)))
-             .where(F.col("share") >= least_share)
-             .select("row", "template", "label", "whole", "first", F.expr(f"last + {NOTICE_RUN - 1}").alias("last"), "share"))
+    candidates = (votes.where("not whole").groupBy(*template, "diagonal")
+                  .agg(F.collect_list(F.struct("at", "place")).alias("hits"))
+                  .withColumn("_new", (F.coalesce(gap, F.lit(1 << 30)) > MOST_EXTRA).cast("int"))
+                  .withColumn("_span", F.sum("_new").over(in_order))
+                  .groupBy(*template, "_span").agg(F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"))
+                  # More runs than the template's different ones can't be in order.
+                  .where(F.size(F.array_distinct("hits.place")) >= least_share * F.col("runs")))
+    verified = F.pandas_udf(_verified, "found bigint, first bigint, last bigint")
+    spans = (candidates.withColumn("chain", verified("hits"))
+             .withColumn("share", F.col("chain.found") / F.col("runs")).where(F.col("share") >= least_share)
+             .select("row", "template", "label", "whole", "chain.first",
+                     F.expr(f"chain.last + {NOTICE_RUN - 1}").alias("last"), "share"))
     return scanned.select("row", "doc_id", "n_words"), phrases.union(spans)
 
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mulescope.llm.columns import put_back, set_aside
 from mulescope.llm.words import mix
 from mulescope.session import run_dir, store
 
@@ -177,6 +178,8 @@ class LineIndex:
     def clean(self, docs: DataFrame) -> DataFrame:
         """``docs`` without repeated lines: all columns, ``text`` cleaned, ``n_lines`` and ``n_dropped``.
 
+        The last two get an underscore at the end where ``docs`` has a column of that name.
+
         A repeated line stays only in the document with the largest doc_id that holds it, there at
         all its places. Null and empty texts are one empty line. Documents without doc_id keep all
         lines. Rows that repeat a doc_id are one document to the index.
@@ -191,9 +194,10 @@ class LineIndex:
         lines = F.col("_lines")
         kept = F.filter(lines, lambda line: ~F.array_contains("_drop", _digest(line_key(line))))
         kept = F.when(F.col("_drop").isNull(), lines).otherwise(kept)
-        return (docs.join(dropped, F.col("doc_id") == F.col("_id"), "left")
-                .withColumn("_lines", _lines(F.col("text"))).withColumn("_kept", kept)
-                .withColumn("text", F.array_join("_kept", "\n"))
-                .withColumn("n_lines", F.size("_lines").cast("bigint"))
-                .withColumn("n_dropped", F.col("n_lines") - F.size("_kept"))
-                .select(*docs.columns, "n_lines", "n_dropped"))
+        used = ("doc_id", "text")
+        cleaned = (set_aside(docs, used).join(dropped, F.col("doc_id") == F.col("_id"), "left")
+                   .withColumn("_lines", _lines(F.col("text"))).withColumn("_kept", kept)
+                   .withColumn("text", F.array_join("_kept", "\n"))
+                   .withColumn("n_lines", F.size("_lines").cast("bigint"))
+                   .withColumn("n_dropped", F.col("n_lines") - F.size("_kept")))
+        return put_back(cleaned, docs, used, ("n_lines", "n_dropped"))

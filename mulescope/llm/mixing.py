@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mulescope.llm.columns import put_back, set_aside
 from mulescope.session import store
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -148,17 +149,19 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, blocks_per_shard: int = BLOC
 def mix(docs: DataFrame, seed: int = 1, **settings) -> DataFrame:
     """The mixed corpus: one row per document taken, as often as it is taken.
 
-    ``docs`` has doc_id, text and source; all columns stay. ``copy`` numbers the repeats of a
+    ``docs`` has doc_id, text and source; all columns stay, and the last three of the result are
+    ``copy``, ``shard`` and ``place`` (with an underscore where ``docs`` has the name). ``copy`` numbers the repeats of a
     document, ``shard`` is the output shard, and ``place`` a random order within it. Each
     source gets its target (see :func:`source_targets`) to within one document. Documents are taken
     whole, at most three times. Those without words (null, empty) are never taken. Null sources
     form one source, rows that repeat a doc_id are documents of their own, and an empty table
     gives an empty mix. ``settings`` go to :func:`plan_mix`.
     """
-    planned, blocks = plan_mix(docs, seed=seed, **settings)
-    return (place_copies(planned, blocks, F.explode)
-            .withColumn("place", F.xxhash64(F.lit(seed), "shard", "doc_id", "copy"))
-            .drop("size", "source_size", "target", "copies", "source_no", "nth", "start", "block_words", "block"))
+    used = ("doc_id", "text", "source")
+    planned, blocks = plan_mix(set_aside(docs, used), seed=seed, **settings)
+    mixed = (place_copies(planned, blocks, F.explode)
+             .withColumn("place", F.xxhash64(F.lit(seed), "shard", "doc_id", "copy")))
+    return put_back(mixed, docs, used, ("copy", "shard", "place"))
 
 
 def place_copies(planned: DataFrame, blocks: DataFrame, explode=F.explode_outer) -> DataFrame:

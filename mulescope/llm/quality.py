@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mulescope.llm.columns import put_back, set_aside
 from mulescope.llm.words import lower_table
 from mulescope.session import store
 
@@ -137,6 +138,8 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, labelled_
              seed: int = 1) -> DataFrame:
     """The ``k`` documents drawn by importance, with all columns and ``log_weight``, ``sample_key``.
 
+    Both get an underscore at the end where ``docs`` has a column of that name.
+
     The log weight of a document is its number of n-grams times how far its mean log ratio lies
     above the separating value; its key adds Gumbel noise. ``k`` defaults to the number of
     documents with a positive log weight, those likelier to be target than raw text. Documents
@@ -145,11 +148,12 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, labelled_
     """
     ratios, cut = fit_importance(docs, labels, labelled_rows)
     score = F.col("_score")
-    scored = (docs.withColumn("_score", mean_log_ratio(docs, ratios)).where(score["grams"] > 0)
+    used = ("doc_id", "text")
+    scored = (set_aside(docs, used).withColumn("_score", mean_log_ratio(docs, ratios)).where(score["grams"] > 0)
               .withColumn("log_weight", score["grams"] * (score["mean"] - F.lit(max(cut, -1e9))))
               .withColumn("sample_key", F.col("log_weight") + gumbel(seed, "doc_id", "text")).drop("_score"))
     keys = store(scored.select("log_weight", F.col("sample_key").alias("key")), "keys")
     if k is None:
         k = keys.where("log_weight > 0").count()
     least = kth_largest(keys.select("key"), k)
-    return scored.where(F.col("sample_key") >= least)
+    return put_back(scored.where(F.col("sample_key") >= least), docs, used, ("log_weight", "sample_key"))
