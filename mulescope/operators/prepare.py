@@ -28,33 +28,37 @@ def long_table(df: DataFrame, columns, key: str = "cuenta", as_double: bool = Tr
     ])).alias("fv")).select(key, "fv.feature", "fv.value")
 
 
-def fit_imputer(fit_rows: DataFrame, median_cols=IMPUTE_MEDIAN, mode_cols=IMPUTE_MODE) -> DataFrame:
-    """One row of fill values: exact medians (mean of the two middle values when even)
-    and modes (most frequent non-null value, ties to the smallest)."""
-    med = exact_quantiles(long_table(fit_rows, median_cols), "value", [0.5], ["feature"])
-    med_row = med.groupBy().pivot("feature", list(median_cols)).agg(F.first("quantile"))
-    modes = (long_table(fit_rows, mode_cols, as_double=False).where(F.col("value").isNotNull())
-             .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
-             .groupBy("feature").agg(F.min(F.struct((-F.col("c")).alias("nc"), "value")).alias("m")))
-    mode_row = modes.groupBy().pivot("feature", list(mode_cols)).agg(F.first("m.value"))
-    med_row = med_row.select(*[F.col(c).alias(f"_fill_{c}") for c in median_cols])
-    mode_row = mode_row.select(*[F.col(c).alias(f"_fill_{c}") for c in mode_cols])
-    return med_row.withColumn("_k", F.lit(1)).join(mode_row.withColumn("_k", F.lit(1)), "_k").drop("_k")
-
-
-def impute(df: DataFrame, fills: DataFrame, median_cols=IMPUTE_MEDIAN, mode_cols=IMPUTE_MODE,
-           key: str = "cuenta") -> DataFrame:
+def fit_imputer(fit_rows: DataFrame, median_cols=IMPUTE_MEDIAN, mode_cols=IMPUTE_MODE, mean_cols=()) -> DataFrame:
+    """One row of fill values: exact medians (mean of the two middle values when even), modes
+    (most frequent non-null value, ties to the smallest) and means. A column without any value
+    in ``fit_rows`` has null."""
+    fills = fit_rows.agg(F.lit(1).alias("_k"), *[F.avg(F.col(c).cast("double")).alias(f"_fill_{c}") for c in mean_cols])
+    if median_cols:
+        med = exact_quantiles(long_table(fit_rows, median_cols), "value", [0.5], ["feature"])
+        med_row = med.groupBy().pivot("feature", list(median_cols)).agg(F.first("quantile"))
+        fills = fills.join(med_row.select(F.lit(1).alias("_k"), *[F.col(c).alias(f"_fill_{c}") for c in median_cols]), "_k")
+    if mode_cols:
+        modes = (long_table(fit_rows, mode_cols, as_double=False).where(F.col("value").isNotNull())
+                 .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+                 .groupBy("feature").agg(F.min(F.struct((-F.col("c")).alias("nc"), "value")).alias("m")))
+        mode_row = modes.groupBy().pivot("feature", list(mode_cols)).agg(F.first("m.value"))
+        fills = fills.join(mode_row.select(F.lit(1).alias("_k"), *[F.col(c).alias(f"_fill_{c}") for c in mode_cols]), "_k")
+    return fills.drop("_k")
+
+
+def impute(df: DataFrame, fills: DataFrame, median_cols=IMPUTE_MEDIAN, mode_cols=IMPUTE_MODE, key: str = "cuenta",
+           mean_cols=(), constants: dict | None = None) -> DataFrame:
     """Replace nulls with the fitted values and flag them in ``<column>_missing``.
 
-    The fitted values are one small row; they are attached as literals."""
-    cols = list(median_cols) + list(mode_cols)
+    ``constants`` maps further columns to a value of your own, which needs no fitting. The
+    fitted values are one small row; they are attached as literals."""
     row = fills.first()
-    joined = df.withColumns({f"_fill_{c}": F.lit(row[f"_fill_{c}"]).cast("double") for c in median_cols})
-    joined = joined.withColumns({f"_fill_{c}": F.lit(row[f"_fill_{c}"]).cast("string") for c in mode_cols})
-    filled = [F.coalesce(F.col(c).cast("double"), F.col(f"_fill_{c}")).alias(c) for c in median_cols]
-    filled += [F.coalesce(F.col(c), F.col(f"_fill_{c}")).alias(c) for c in mode_cols]
-    flags = [F.col(c).isNull().alias(f"{c}_missing") for c in cols]
-    return joined.select(key, *filled, *flags)
+    numbers, constants = [*median_cols, *mean_cols], constants or {}
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(row[f"_fill_{c}"]).cast("double")).alias(c) for c in numbers]
+    filled += [F.coalesce(F.col(c), F.lit(row[f"_fill_{c}"]).cast("string")).alias(c) for c in mode_cols]
+    filled += [F.coalesce(F.col(c), F.lit(value).cast(df.schema[c].dataType)).alias(c) for c, value in constants.items()]
+    flags = [F.col(c).isNull().alias(f"{c}_missing") for c in [*numbers, *mode_cols, *constants]]
+    return df.select(key, *filled, *flags)
 
 
 def encode_categoricals(df: DataFrame, columns=ENCODE_COLUMNS, key: str = "cuenta") -> DataFrame:
@@ -76,13 +80,17 @@ def encode_categoricals(df: DataFrame, columns=ENCODE_COLUMNS, key: str = "cuent
 
 
 def scale(df: DataFrame, columns=SCALE_COLUMNS, method: str = "zscore",
-          key: str = "cuenta") -> DataFrame:
+          key: str = "cuenta", fit_rows: DataFrame | None = None) -> DataFrame:
     """Per feature, ``(x - mean) / sample sd`` (0 when sd is 0 or undefined) or
-    ``(x - min) / (max - min)`` (0.5 when max = min); null stays null."""
+    ``(x - min) / (max - min)`` (0.5 when max = min or undefined); null stays null.
+
+    The statistics come from ``fit_rows``, such as the training rows, or else from ``df`` itself.
+    With other rows, min-max values can lie outside 0 to 1."""
     long = long_table(df, columns, key)
-    stats = long.groupBy("feature").agg(F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"),
+    fitted = long if fit_rows is None else long_table(fit_rows, columns, key)
+    stats = fitted.groupBy("feature").agg(F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_sd"),
                                         F.min("value").alias("_min"), F.max("value").alias("_max"))
-    j = long.join(F.broadcast(stats), "feature")
+    j = long.join(F.broadcast(stats), "feature", "left")
     v = F.col("value")
     if method == "zscore":
         ok = F.col("_sd").isNotNull() & (F.col("_sd") != 0)
