@@ -362,6 +362,19 @@ def compare_with_legacy_score(spark: SparkSession, tables_dir: str) -> DataFrame
     return compare(case_training_set(spark, tables_dir), raw_scores(spark, tables_dir))
 
 
+def audit_score_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """False alerts and recall of the model by age, holder type, residence and nationality.
+
+    Every case is scored by a model that never saw its account.
+    """
+    folds = split_stratified(spark, tables_dir).select("cuenta", "fold")
+    cases = materialize(case_training_set(spark, tables_dir).join(folds, "cuenta"))
+    nationality = clean_accounts(spark, tables_dir).select("cuenta", "pais_de_nacionalidad_titular")
+    scored = cases.join(models.out_of_fold_scores(cases), "case_id").join(nationality, "cuenta", "left")
+    return evaluation.error_rates_by_group(
+        scored, ("age_band", "tipo_de_persona_titular", "pais_residencia_ok", "pais_de_nacionalidad_titular"))
+
+
 def _train(spark: SparkSession, tables_dir: str, kind: str, name: str):
     training = materialize(training_set(spark, tables_dir))
     return models.train_and_report(training, kind, run_dir(spark, name)) + (training,)

@@ -144,6 +144,23 @@ def capacity_threshold(current: DataFrame, capacity: int = 200, score: str = "sc
                          F.coalesce("n_alerts", F.lit(0)).cast("long").alias("n_alerts")))
 
 
+def error_rates_by_group(scored: DataFrame, attributes: tuple[str, ...], threshold: float = 0.5) -> DataFrame:
+    """How often each group of customers is flagged wrongly: one row per attribute and value.
+
+    ``scored`` has ``label``, ``score`` and the text columns ``attributes``, whose values are compared in
+    upper case; null is a group of its own. A null score raises no alert. ``false_alert_rate`` is the
+    share of the harmless that is flagged, ``recall`` the share of the mules; null without any.
+    """
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.upper(a).alias("group_value")) for a in attributes])
+    alert, mule = F.coalesce(F.col("score") >= threshold, F.lit(False)), F.col("label") == 1
+    counts = (scored.select(F.explode(pairs).alias("of"), alert.alias("alert"), mule.alias("mule"))
+              .groupBy("of.attribute", "of.group_value")
+              .agg(F.count(F.lit(1)).alias("n_cases"), F.count_if("mule").alias("n_pos"),
+                   F.count_if("alert").alias("n_alerts"), F.count_if(F.expr("alert and not mule")).alias("n_false_alerts")))
+    return counts.withColumns({"false_alert_rate": F.expr("try_divide(n_false_alerts, n_cases - n_pos)"),
+                               "recall": F.expr("try_divide(n_alerts - n_false_alerts, n_pos)")})
+
+
 def review_queue(current: DataFrame, capacity: int = 200, score: str = "score",
                  key: str = "cuenta", extra=("model_version", "scored_at")) -> DataFrame:
     """The ``capacity`` highest-scoring accounts (ties by key), ranked from 1.

@@ -10,6 +10,7 @@ metrics all run distributed; only model parameters reach the driver.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
@@ -233,3 +234,22 @@ def cross_validate(training: DataFrame, kinds=KINDS, folds: int = 5,
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def out_of_fold_scores(cases: DataFrame, kind: str = "logistic", folds: int = 5) -> DataFrame:
+    """``case_id, score`` of every case by a model that never saw its account.
+
+    ``cases`` is a per-case training set with the ``fold`` of each case's account. The cases of a fold
+    are scored by a model fitted, preparation included, on the cases of the other folds. The score is
+    null where these lack one of the labels.
+    """
+    none = cases.select("case_id", F.lit(None).cast("double").alias("score"))
+    scored = [none.limit(0)]
+    for fold in range(folds):
+        others, own = cases.where(F.col("fold") != fold), F.col("fold") == fold
+        if others.select("label").distinct().count() < 2:
+            scored.append(none.where(own))
+            continue
+        model, numeric, _ = fit(case_examples(others), kind)
+        scored.append(score(model, cases.where(own), numeric).select("case_id", "score"))
+    return reduce(DataFrame.union, scored)
