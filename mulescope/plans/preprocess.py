@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from mulescope.functions.parse import DEFAULT_AS_OF
 from mulescope.operators import cleaning, ledger
-from mulescope.session import store
 from mulescope.sources.exports import read_export, split_malformed
 from mulescope.sources.tables import read_written, write_table
 
@@ -73,9 +72,7 @@ def preprocess_folder(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str
     An export is one file, or a folder of files that each have the header. Records with too many
     fields are written to ``malformed`` and take no further part; those with too few stay.
     """
-    # Stored once, as every stage would parse the files again.
-    exports = [store(read_export(spark, os.path.join(raw_dir, name), None), "export")
-               for name in (accounts_file, movements_file)]
+    exports = [read_export(spark, os.path.join(raw_dir, name), None) for name in (accounts_file, movements_file)]
     (accounts, bad_accounts), (movements, bad_movements) = map(split_malformed, exports)
     write_table(bad_accounts.union(bad_movements), os.path.join(out_dir, "malformed"), fmt)
     return preprocess_run(spark, accounts, movements, out_dir, fmt, as_of)

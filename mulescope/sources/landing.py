@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mulescope.session import store
 from mulescope.sources.exports import MOVEMENT_EXPORT_COLUMNS, read_export, split_malformed
 
 
@@ -51,8 +50,7 @@ def land_exports(spark: SparkSession, folder: str, landing_path: str,
               "files_skipped": len(files) - len(chosen), "rows_landed": 0, "malformed": 0}
     if not chosen:
         return report
-    raw = store(read_export(spark, sorted(chosen.values()), columns), "landing")
-    good, malformed = split_malformed(raw)
+    good, malformed = split_malformed(read_export(spark, sorted(chosen.values()), columns))
     report["rows_landed"], report["malformed"] = good.count(), malformed.count()
     if report["malformed"]:
         malformed.write.mode("append").parquet(landing_path.rstrip("/") + "_malformed")

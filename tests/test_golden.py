@@ -155,3 +155,11 @@ def test_large_file_is_numbered_by_many_tasks(spark, tmp_path, field):
         assert parts > 5
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_files_are_parsed_once(spark, tmp_path):
+    path = tmp_path / "small.csv"
+    path.write_text("A;B\n1;x\n2;y\n", encoding="utf-8")
+    rows = read_export(spark, f"file://{path}", ["A", "B"])
+    path.write_text("A;B\n3;z\n", encoding="utf-8")
+    assert sorted((r.A, r.B, r.source_line) for r in rows.collect()) == [("1", "x", 2), ("2", "y", 3)]
