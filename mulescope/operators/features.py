@@ -261,7 +261,10 @@ def feature_table(accounts: DataFrame, tx: DataFrame,
     """One leakage-free feature row per account: account data plus every behaviour feature.
 
     The ledger is totalled per account and day once, and all features come from those totals."""
-    known = accounts.select("cuenta", "balance_2025_12_31", *ACCOUNT_INPUTS).join(account_features(accounts), "cuenta")
+    # Accounts without a key have a row too.
+    onboarding = account_features(accounts).withColumnRenamed("cuenta", "_cuenta")
+    known = accounts.select("cuenta", "balance_2025_12_31", *ACCOUNT_INPUTS).join(
+        onboarding, F.col("cuenta").eqNullSafe(F.col("_cuenta"))).drop("_cuenta")
     found = behaviour(active_days(ledger_up_to(tx, as_of)), "cuenta", F.lit(as_of))
     return known.join(found, "cuenta", "left").fillna(0, subset=["n_transactions", "n_gaps"]).select(*FEATURE_TABLE_COLUMNS)
 
