@@ -5,14 +5,14 @@
    **in text order**, so two texts share a sketch only if they share these shingles and
    their order: the sketch follows edit similarity, not just the overlap of sets.
 2. Texts that share a sketch meet in a bucket, and each is compared with the first text of
-   its bucket. That joins groups of copies at little cost.
-3. Buckets that still hold several classes are sorted by the other sketches of their texts, in
-   several orders, so that the most similar texts stand together, and neighbours of different
-   classes are compared. However many texts share a passage, each is compared with a few others,
-   never all with all.
+   its bucket. That joins groups of copies at little cost. Pairs that have hardly any sketch in
+   common are left to the next step.
+3. In buckets that still hold several classes, every text is compared with all texts of other
+   classes, so no two texts that share a sketch are missed, however many share a passage. Large
+   buckets are cut into blocks, and each task takes two blocks. It counts the shared shingles of
+   all its pairs at once, aligns only pairs that could pass, and returns links, not pairs.
 4. A comparison aligns both shingle sequences inside a diagonal band. The band is as wide as
-   a pair at the threshold can drift, so it loses no alignment that could pass. Pairs that have
-   hardly any sketch in common are ruled out first, without their texts.
+   a pair at the threshold can drift, so it loses no alignment that could pass.
 5. Links grow into classes by repeated star contraction over tables, never on the driver.
 """
 
@@ -34,8 +34,9 @@ SIMILARITY = 0.8
 SKETCHES = 24
 SKETCH_LENGTH = 5
 COMMON_SKETCHES = 2  # a pair at the threshold shares 8 of 24 on average, and fewer than 2 once in 1000
-NEIGHBOURS = 2
-SORT_KEYS = 4
+BLOCK_TEXTS = 500  # of one bucket in one block, on average
+BLOCK_SHINGLES = 1 << 20
+COUNT_COLUMNS = 1 << 13
 
 
 def order_sketches(values: np.ndarray, sketches: int, length: int) -> np.ndarray:
@@ -156,35 +157,77 @@ def in_buckets(texts: DataFrame) -> DataFrame:
         "bucket", F.xxhash64(F.when(F.col("pos") < SKETCHES, F.col("pos")).otherwise(0), "value")).drop("value")
 
 
-def _next_of_other_classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of rows at most NEIGHBOURS apart that share a bucket but no class."""
-    last = None
+def most_shared(values: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of these sequences of distinct values share, or a little more.
+
+    Exact as long as at most COUNT_COLUMNS values occur in several sequences; beyond that,
+    values that fall into one column may be counted as the same.
+    """
+    row = np.repeat(np.arange(len(values)), [len(x) for x in values])
+    _, at, holders = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)
+    column = np.cumsum(holders > 1) - 1
+    shared = holders[at] > 1
+    columns = min(max(np.count_nonzero(holders > 1), 1), COUNT_COLUMNS)
+    table = np.zeros((len(values), columns), dtype=np.float32)
+    np.add.at(table, (row[shared], column[at[shared]] % columns), 1)
+    return table @ table.T
+
+
+def _links_between_classes(least: float):
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links that join the classes of two blocks (``low``, ``high``) of one bucket."""
+        values, node, root = list(rows["shingles"]), rows["node"].to_numpy(), rows["root"].to_numpy(copy=True)
+        size = np.array([len(x) for x in values])
+        shared = most_shared(values)
+        high = (rows["block"] == rows["high"]).to_numpy()
+        one_block = rows["low"].iat[0] == rows["high"].iat[0]
+        links = []
+        for i in np.flatnonzero((rows["block"] == rows["low"]).to_numpy()):
+            # No pair shares more than all of its shorter text.
+            most = np.minimum(shared[i], np.minimum(size, size[i]))
+            near = high & (root != root[i]) & (most / np.maximum(size + size[i] - most, 1) >= least)
+            for j in np.flatnonzero(near):
+                if one_block and j < i or root[j] == root[i]:
+                    continue
+                if aligned_similarity(values[i], values[j], least) >= least:
+                    links.append((node[i], node[j]))
+                    root[root == root[j]] = root[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return compare
+
+
+def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hasher = WordHasher(letter_table())
     for batch in batches:
-        rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
-        bucket, node, root = (rows[c].to_numpy() for c in ("bucket", "node", "root"))
-        for apart in range(1, NEIGHBOURS + 1):
-            near = (bucket[apart:] == bucket[:-apart]) & (root[apart:] != root[:-apart])
-            a, b = node[apart:][near], node[:-apart][near]
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-        last = rows.tail(NEIGHBOURS)
+        yield pd.DataFrame({"node": batch["doc_id"], "shingles": [
+            labelled(shingles(hasher(text), SHINGLE_WORDS)).astype(np.int64) for text in batch["text"]]})
 
 
-def neighbour_pairs(texts: DataFrame, roots: DataFrame, shifts: list[int]) -> DataFrame:
-    """Pairs ``a < b`` of neighbours of different classes in all buckets.
+def links_in_buckets(texts: DataFrame, docs: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that join all classes of ``roots`` with near-duplicates in a common bucket.
 
-    ``texts`` has ``node, sketches``. For each of ``shifts``, a bucket is sorted by the sketches that
-    follow its own so many places later; the sort is spread by ranges, so a large bucket covers many tasks.
+    ``texts`` has ``node, length, sketches``, and ``docs`` the text of each node as ``doc_id, text``.
     """
     placed = texts.join(roots.withColumnRenamed("root", "_root"), "node", "left").select(
-        "node", "sketches", F.coalesce("_root", "node").alias("root"))
-    members = in_buckets(placed)
-    mixed = store(members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                  .where("low < high").select("bucket"), "mixed")
-    others = F.slice(F.concat("sketches", "sketches"), (F.col("pos") + F.col("shift")) % SKETCHES + 1, SORT_KEYS)
-    sorted_rows = (members.join(mixed, "bucket", "left_semi").withColumn("shift", F.explode(F.lit(shifts)))
-                   .select(F.xxhash64("bucket", "shift").alias("bucket"), others.alias("others"), "node", "root"))
-    return (sorted_rows.repartitionByRange("bucket", "others", "node").sortWithinPartitions("bucket", "others", "node")
-            .drop("others").mapInPandas(_next_of_other_classes, "a bigint, b bigint").distinct())
+        "node", "length", "sketches", F.coalesce("_root", "node").alias("root"))
+    members = in_buckets(placed).select("bucket", "node", "root", "length")
+    # Texts that share one sketch often share more: buckets of the same texts are compared once.
+    same = [F.count("*").alias("nodes"), F.sum(F.hash("node")).alias("sum"),
+            F.sum(F.shiftright(F.xxhash64("node"), 32)).alias("other_sum")]
+    blocks = F.ceil(F.greatest(F.col("nodes") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES))
+    mixed = (members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                           F.sum("length").alias("shingles"), *same).where("low < high")
+             .withColumn("blocks", blocks).groupBy("nodes", "sum", "other_sum", "blocks").agg(F.min("bucket").alias("bucket")))
+    crowd = store(members.join(store(mixed.select("bucket", "blocks"), "mixed"), "bucket").select(
+        "bucket", "node", "root", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")).distinct(), "crowd")
+    wanted = store(crowd.select(F.col("node").alias("doc_id")).distinct(), "wanted")
+    shingled = store(docs.join(wanted, "doc_id", "left_semi").distinct()
+                     .mapInPandas(_shingled, "node bigint, shingles array<bigint>"), "shingles")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (crowd.join(shingled, "node").withColumn("other", other)
+            .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "node", "root", "shingles")
+            .groupBy("bucket", "low", "high").applyInPandas(_links_between_classes(similarity), "a bigint, b bigint"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -227,8 +270,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     own = store(own, "own")
     roots = connected(linked(tried).union(sketched.join(copies, "digest").join(
         own.where("node < other").select("doc_id", F.col("node").alias("b")), "doc_id").select(F.col("node").alias("a"), "b")))
-    pairs = neighbour_pairs(unique, roots, list(range(1, SKETCHES, SORT_KEYS)))
-    near = linked(store(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"))
+    near = store(links_in_buckets(unique, present, roots, similarity), "near")
     roots = connected(near.union(roots))
     classes = own.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("class_id"))
     return docs.select("doc_id").join(classes, "doc_id", "left")

@@ -5,6 +5,7 @@ import itertools
 
 import numpy as np
 
+from mulescope.llm import near_dup
 from mulescope.llm.near_dup import SHINGLE_WORDS, SIMILARITY, aligned_similarity, near_duplicate_classes
 from mulescope.llm.words import WordHasher, labelled, letter_table, shingles
 
@@ -45,3 +46,26 @@ def test_links_of_all_pairs_are_found(spark):
     assert sum(classes[a] == classes[b] for a, b in pairs) >= 0.99 * len(pairs)
     linked = {doc_id for pair in pairs for doc_id in pair}
     assert all(class_id == doc_id for doc_id, class_id in classes.items() if doc_id not in linked)
+
+
+def test_every_pair_in_a_crowd_is_found(spark):
+    """Pairs near the threshold among 800 texts that all share a long passage, but less than 0.8."""
+    random = np.random.default_rng(11)
+    word = lambda n: [f"w{i}" for i in random.integers(0, 1 << 40, n)]
+    passage, rows = word(90), []
+    for i in range(400):
+        text = passage + word(15)
+        changed = list(text)
+        changed[10 + i % 30], changed[50 + i % 30] = word(2)
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(changed))]
+    classes = dict(near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert classes == {doc_id: doc_id // 2 * 2 for doc_id, _ in rows}
+
+
+def test_shared_values_are_never_undercounted(monkeypatch):
+    values = [np.arange(at, at + 40) for at in (0, 10, 35, 90)]
+    exact = [[len(np.intersect1d(a, b)) for b in values] for a in values]
+    pairs = ~np.eye(4, dtype=bool)
+    assert np.array_equal(near_dup.most_shared(values)[pairs], np.array(exact)[pairs])
+    monkeypatch.setattr(near_dup, "COUNT_COLUMNS", 7)
+    assert np.all(near_dup.most_shared(values)[pairs] >= np.array(exact)[pairs])
