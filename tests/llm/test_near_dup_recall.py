@@ -48,20 +48,32 @@ def test_links_of_all_pairs_are_found(spark):
     assert all(class_id == doc_id for doc_id, class_id in classes.items() if doc_id not in linked)
 
 
-def test_every_pair_in_a_crowd_is_found(spark):
-    """Pairs near the threshold among 800 texts that all share a long passage, but less than 0.8."""
+def crowd_of_pairs(pairs):
+    """Pairs (2i, 2i + 1) near the threshold, in texts that all share a long passage, but less than 0.8."""
     random = np.random.default_rng(11)
     word = lambda n: [f"w{i}" for i in random.integers(0, 1 << 40, n)]
     passage, rows = word(90), []
-    for i in range(400):
+    for i in range(pairs):
         text = passage + word(15)
         changed = list(text)
         changed[10 + i % 30], changed[50 + i % 30] = word(2)
         rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(changed))]
+    return rows
+
+
+def test_every_pair_in_a_crowd_is_found(spark):
+    rows = crowd_of_pairs(400)
     classes = dict(near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
     assert classes == {doc_id: doc_id // 2 * 2 for doc_id, _ in rows}
 
 
+def test_one_text_of_every_pair_in_a_crowd_is_kept(spark):
+    """Whole rows are kept, with the columns that later steps of a corpus need."""
+    rows = [(doc_id, text, f"s{doc_id % 3}") for doc_id, text in crowd_of_pairs(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert sorted(map(tuple, near_dup.drop_near_duplicates(docs).collect())) == rows[::2]
+
+
 def test_shared_values_are_never_undercounted(monkeypatch):
     values = [np.arange(at, at + 40) for at in (0, 10, 35, 90)]
     exact = [[len(np.intersect1d(a, b)) for b in values] for a in values]
