@@ -37,3 +37,10 @@ def test_features_ignore_rows_after_as_of(spark, sf001):
     a = features.feature_table(accounts, tx).orderBy("cuenta").collect()
     b = features.feature_table(accounts, early).orderBy("cuenta").collect()
     assert a == b
+
+
+def test_training_set_takes_a_given_feature_table(spark, sf001, monkeypatch):
+    accounts = jobs.feature_table(spark, sf001)
+    wanted = jobs.training_set(spark, sf001).count()
+    monkeypatch.setattr(jobs, "feature_table", None)
+    assert jobs.training_set(spark, sf001, accounts).count() == wanted
