@@ -261,23 +261,35 @@ def feature_table(accounts: DataFrame, tx: DataFrame,
     """One leakage-free feature row per account: account data plus every behaviour feature.
 
     The ledger is totalled per account and day once, and all features come from those totals."""
+    return features_from_days(accounts, active_days(ledger_up_to(tx, as_of)), as_of)
+
+
+def features_from_days(accounts: DataFrame, days: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """:func:`feature_table` from the ledger's :func:`active_days`, of which later ones don't count.
+
+    Stored days answer any number of as-of dates without another look at the ledger."""
     # Accounts without a key have a row too.
     onboarding = account_features(accounts).withColumnRenamed("cuenta", "_cuenta")
     known = accounts.select("cuenta", "balance_2025_12_31", *ACCOUNT_INPUTS).join(
         onboarding, F.col("cuenta").eqNullSafe(F.col("_cuenta"))).drop("_cuenta")
-    found = behaviour(active_days(ledger_up_to(tx, as_of)), "cuenta", F.lit(as_of))
+    found = behaviour(days.where(F.col("fecoper") <= F.lit(as_of)), "cuenta", F.lit(as_of))
     return known.join(found, "cuenta", "left").fillna(0, subset=["n_transactions", "n_gaps"]).select(*FEATURE_TABLE_COLUMNS)
 
 
 def case_features(accounts: DataFrame, tx: DataFrame, cases: DataFrame) -> DataFrame:
+    """:func:`case_features_from_days` of the ledger ``tx``, reduced to the cases' accounts first."""
+    return case_features_from_days(accounts, active_days(tx.join(cases.select("cuenta"), "cuenta", "left_semi")), cases)
+
+
+def case_features_from_days(accounts: DataFrame, days: DataFrame, cases: DataFrame) -> DataFrame:
     """One row per case of a known account, with its features as of the day before it was opened.
 
-    ``cases`` has ``case_id, cuenta, label, opened_at, decided_at``. Every case has its own as-of
+    ``days`` are the ledger's :func:`active_days`, and ``cases`` has
+    ``case_id, cuenta, label, opened_at, decided_at``. Every case has its own as-of
     day, and is answered from the account's totals per day up to then. Balances and shared
     handsets are left out, as they describe a later state of the account.
     """
     asked = cases.withColumn("as_of", F.date_sub(F.col("opened_at").cast("date"), 1))
-    days = active_days(tx.join(asked.select("cuenta"), "cuenta", "left_semi"))
     before = days.join(asked.select("case_id", "cuenta", "as_of"), "cuenta").where("fecoper <= as_of")
     known = asked.join(accounts, "cuenta").withColumn("age_years", age_in_years(F.col("fecha_de_nacimiento"), F.col("as_of")))
     known = known.select(*CASE_COLUMNS[:6], *onboarding_columns(), *ACCOUNT_INPUTS)

@@ -29,7 +29,7 @@ from mulescope.functions.parse import age_in_years
 from mulescope.operators import features, models
 from mulescope.operators.drift import psi_by_period
 from mulescope.operators.evaluation import empty_safe_auc
-from mulescope.session import materialize
+from mulescope.session import materialize, store
 
 RESULT_SCHEMA = ("quarter string, as_of date, model_as_of date, retrained boolean, n_train bigint, "
                  "n_eval bigint, n_pos bigint, roc_auc double, pr_auc double, score_psi double")
@@ -53,15 +53,17 @@ def quarters_between(first: dt.date, last: dt.date) -> list[tuple[int, int]]:
     return out
 
 
-def features_as_of(accounts: DataFrame, tx: DataFrame, as_of: dt.date) -> DataFrame:
+def features_as_of(accounts: DataFrame, tx: DataFrame, as_of: dt.date, days: DataFrame | None = None) -> DataFrame:
     """The feature table as it could have been built on ``as_of``.
 
+    ``days`` are the ledger's totals per account and day, if they are there already.
+
     Ages are those of that day. The balance is known for one later day only, so it is left
     out (0 for every account).
     """
     then = (accounts.withColumn("age_years", age_in_years(F.col("fecha_de_nacimiento"), as_of))
             .withColumn("balance_2025_12_31", F.lit(0.0)))
-    return features.feature_table(then, tx, as_of)
+    return features.features_from_days(then, days or features.active_days(tx), as_of)
 
 
 def _score_psi(baseline: DataFrame, current: DataFrame) -> float | None:
@@ -83,7 +85,9 @@ def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFram
     """
     labels = materialize(labels.where("decided_at is not null")
                          .select("case_id", "cuenta", "label", "opened_at", "decided_at"))
-    cases = materialize(features.case_features(accounts, tx, labels))
+    # The ledger is read once; every quarter and case is answered from its totals per day.
+    days = store(features.active_days(tx), "active_days")
+    cases = materialize(features.case_features_from_days(accounts, days, labels))
     first, last = labels.agg(F.min("decided_at").cast("date"), F.max("decided_at").cast("date")).first()
     if first is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
@@ -96,7 +100,7 @@ def walk_forward_backtest(spark: SparkSession, accounts: DataFrame, tx: DataFram
         start = quarter_start(year, q)
         as_of = start - dt.timedelta(days=1)
         end = shift_quarters(start, 1)
-        feats = materialize(features_as_of(accounts, tx, as_of))
+        feats = materialize(features_as_of(accounts, tx, as_of, days))
         retrained = False
         psi = None
         if model is not None:

@@ -1,4 +1,7 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from mulescope import jobs
 from mulescope.operators import features
@@ -39,6 +42,17 @@ def test_features_ignore_rows_after_as_of(spark, sf001):
     assert a == b
 
 
+def test_stored_days_answer_any_date(spark, sf001):
+    """Totals of the whole ledger give the features of an earlier date, without what came later."""
+    accounts, tx = jobs.clean_accounts(spark, sf001), jobs.clean_transactions(spark, sf001)
+    as_of = dt.date(2025, 3, 31)
+    found = features.features_from_days(accounts, features.active_days(tx), as_of)
+    wanted = features.feature_table(accounts, tx.where(F.col("fecoper") <= F.lit(as_of)), as_of)
+    columns = ["cuenta", "n_transactions", "active_days", "days_since_last_tx", "gap_median", "gap_max"]
+    assert found.select(columns).exceptAll(wanted.select(columns)).isEmpty()
+    assert found.count() == wanted.count()
+
+
 def test_training_set_takes_a_given_feature_table(spark, sf001, monkeypatch):
     accounts = jobs.feature_table(spark, sf001)
     wanted = jobs.training_set(spark, sf001).count()
