@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from mulescope import jobs
 from mulescope.operators import drift, ledger, models
 from mulescope.plans import backtest
-from mulescope.plans.incremental import append_ledger_batch, ledger_table, update_master
+from mulescope.plans.incremental import append_ledger_batch, ledger_table, new_ledger_rows, update_master, write_batch
 from mulescope.sources.exports import read_export
 from mulescope.sources.tables import latest_version
 from mulescope.streaming.ledger_stream import upsert_by_key
@@ -42,6 +42,17 @@ def test_master_after_replays_equals_a_rebuild(spark, sf001, tmp_path):
     assert rounded(master).exceptAll(rounded(rebuilt)).isEmpty() and master.count() == rebuilt.count()
 
 
+def test_only_files_seen_again_are_compared(spark, tmp_path):
+    table = lambda rows: spark.createDataFrame(rows, "source_file string, source_line long").withColumn("extract_month", F.lit("202401"))
+    folder, once = f"file://{tmp_path}/ledger", table([("m_20240101.csv", 2), ("m_20240102.csv", 2)])
+    assert new_ledger_rows(spark, once, once, folder, 0) is once
+    write_batch(once, folder, 0, ("extract_month",))
+    # Of these files one is new, one repeats a line, and one was stored in part.
+    batch = table([("m_20240103.csv", 2), ("m_20240104.csv", 2), ("m_20240104.csv", 2), ("m_20240102.csv", 2), ("m_20240102.csv", 3)])
+    rows = new_ledger_rows(spark, batch, batch, folder, 1).select("source_file", "source_line").collect()
+    assert sorted(map(tuple, rows)) == [("m_20240102.csv", 3), ("m_20240103.csv", 2), ("m_20240104.csv", 2)]
+
+
 def test_columns_in_another_order_are_refused(spark, tmp_path):
     import pytest
 
